@@ -59,6 +59,11 @@ def _with_status(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(obj != "", F.lit(STATUS_VALID))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
+    # A parse barrier: ``spark_partition_id`` is non-deterministic, so the
+    # optimizer keeps filters on parsed columns (a predicate, a status) above
+    # this projection instead of inlining the whole regular-expression parse
+    # into each pushed-down condition.  It is always >= 0.
+    status = F.when(F.spark_partition_id() >= 0, status)
     return with_obj.select("*", status.alias("status"))
 
 
@@ -205,3 +210,8 @@ def ntriples_lines(triples: DataFrame) -> DataFrame:
 def write_ntriples(triples: DataFrame, path: str) -> None:
     """Write triples as N-Triples text files, in parallel, failing if ``path`` exists."""
     ntriples_lines(triples).write.mode("errorifexists").text(path)
+
+
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write the malformed lines, with their reasons, as a Parquet table at ``path``."""
+    quarantine_lines(lines).write.mode("errorifexists").parquet(path)
