@@ -37,3 +37,8 @@ def scratch():
 def data_dir(sf: str) -> str:
     """Folder of one scale of the landed tables, under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -56,4 +56,36 @@ def reconcile(arrivals: DataFrame, line_counts: DataFrame) -> DataFrame:
 def latest_delivery_lines(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's latest delivery, all columns unchanged."""
     latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    return lines.join(latest, on=["file_name", "arrived_at"], how="left_semi")
+    return lines.join(latest, on=["file_name", "arrived_at"], how="left_semi").select(*lines.columns)
+
+
+# Reference SQL of the manifest checks, over views named like the tables.
+DELIVERY_RECONCILIATION_SQL = """
+WITH landed AS (
+    SELECT file_name, arrived_at, count(*) AS n
+    FROM nt_lines GROUP BY file_name, arrived_at
+), matched AS (
+    SELECT a.arrival_id, a.file_name, a.declared_lines,
+           CAST(coalesce(sum(l.n), 0) AS BIGINT) AS actual_lines
+    FROM file_arrivals a
+    LEFT JOIN landed l
+      ON l.file_name = a.file_name
+     AND l.arrived_at <= a.arrived_at
+     AND l.arrived_at >= a.arrived_at - INTERVAL 10 SECOND
+    GROUP BY a.arrival_id, a.file_name, a.declared_lines
+)
+SELECT arrival_id, file_name, declared_lines, actual_lines,
+       CASE WHEN actual_lines = 0 THEN 'missing'
+            WHEN declared_lines IS NULL THEN 'undeclared'
+            WHEN actual_lines = declared_lines THEN 'complete'
+            WHEN actual_lines < declared_lines THEN 'short'
+            ELSE 'long' END AS status
+FROM matched
+"""
+
+LATEST_FILE_LINES_SQL = """
+SELECT l.line_id, l.file_name, l.line_no, l.value, l.arrived_at
+FROM nt_lines l
+JOIN (SELECT file_name, max(arrived_at) AS arrived_at FROM nt_lines GROUP BY file_name) latest
+  ON l.file_name = latest.file_name AND l.arrived_at = latest.arrived_at
+"""
