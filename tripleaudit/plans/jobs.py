@@ -147,3 +147,8 @@ def run_schema_report(spark: SparkSession, source, properties, on_error: str = "
     if show:
         rows.show(show, truncate=False)
     return rows
+
+
+def new_run_id_folder(parent: str) -> str:
+    """A fresh run folder under ``parent``, named by a new run id."""
+    return f"{parent.rstrip('/')}/{S.new_run_id()}"
