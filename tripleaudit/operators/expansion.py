@@ -69,9 +69,10 @@ def level_frames(
 ) -> list[DataFrame]:
     """One ``(source, node, kind)`` DataFrame per level, level 1 first.
 
-    With ``materialize`` (the default) the link table is written once to the
-    checkpoint folder, so the input is parsed once however many levels read
-    it; this runs one job when the frames are built.
+    With ``materialize`` (the default) the link table and every level but
+    the last are written once to the checkpoint folder, so the input is
+    parsed once and no level is recomputed however many later steps read it;
+    this runs one job per materialised frame when the frames are built.
     """
     depth = int(depth)
     if depth < 1:
@@ -86,13 +87,17 @@ def level_frames(
         F.col("src").alias("source"), F.col("dst").alias("node"), F.col("dst_kind").alias("kind")
     )
     levels = [level]
-    for _ in range(depth - 1):
+    for k in range(depth - 1):
         frontier = level.filter(F.col("kind") != T.KIND_LITERAL).select("source", "node")
         level = (
             frontier.join(nxt, on="node", how="inner")
             .groupBy("source", F.col("next").alias("node"))
             .agg(F.max("next_kind").alias("kind"))
         )
+        if materialize and k < depth - 2:
+            # Read twice (its own scores and the next hop): materialise it
+            # once, which also keeps each level's lineage one join deep.
+            level = checkpointed(level)
         levels.append(level)
     return levels
 
