@@ -529,3 +529,11 @@ def launch_requests(spark: SparkSession, folder: str) -> DataFrame:
         tables.nt_lines(spark, folder),
         output_root(spark),
     )
+
+
+def quality_label_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of interlinking labels from one-hop features."""
+    from ..operators import model as M
+
+    edges = G.graph_edges(landed_triples(spark, folder))
+    return M.train_and_score(labelled_interlinking(spark, folder), edges)
