@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleaudit.llm.wordarrays import bound, gram_hashes, letter_words, starts
+from tripleaudit.llm.wordarrays import bound, covered, gram_hash, gram_hashes, letter_words, starts, word_count
 from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
 
@@ -23,6 +23,8 @@ from tripleaudit.sources.tables import read_table
 WINDOW_WORDS = 13
 #: Words of a fingerprint, at most.
 GRAM_WORDS = 6
+#: With more telling words than these, every document is fingerprinted.
+TELLING_WORDS = 20_000
 #: A fingerprint table of more rows is joined by a shuffle instead of being sent to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -30,13 +32,13 @@ BROADCAST_ROWS = 100_000
 def fingerprints(words: Column, window: int, gram: int) -> Column:
     """The different least k-gram hashes of the windows of a word array."""
     width = window - gram + 1
-    least = lambda hashes: F.transform(starts(F.size(hashes), width), lambda i: F.array_min(F.slice(hashes, i, width)))
+    least = lambda hashes: F.transform(starts(F.size(hashes), width), lambda i: F.least(*[F.get(hashes, i + (k - 1)) for k in range(width)]) if width > 1 else F.get(hashes, i - 1))
     return bound(gram_hashes(words, gram), lambda hashes: F.array_distinct(least(hashes)))
 
 
 def _places(words: Column, gram: int, fingerprint: Column) -> Column:
     """Where the k-grams with a fingerprint start."""
-    return F.filter(starts(F.size(words), gram), lambda i: F.xxhash64(F.slice(words, i, gram)) == fingerprint)
+    return F.filter(starts(F.size(words), gram), lambda i: gram_hash(words, i, gram) == fingerprint)
 
 
 def _item_fingerprints(items: DataFrame, window: int, gram: int) -> DataFrame:
@@ -50,23 +52,43 @@ def _item_fingerprints(items: DataFrame, window: int, gram: int) -> DataFrame:
     ).distinct()
 
 
+def _telling_words(items: DataFrame, window: int) -> list[str]:
+    """The longest word of each window; empty if there are too many to hand to every task."""
+    longest = lambda words: F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    words = F.transform(starts(F.size("item_words"), window), lambda i: longest(F.slice("item_words", i, window)))
+    found = items.select(F.explode(words).alias("word")).distinct().limit(TELLING_WORDS + 1).collect()
+    return [row[0] for row in found] if len(found) <= TELLING_WORDS else []
+
+
+def _neighbourhoods(docs: DataFrame, telling: list[str], window: int) -> DataFrame:
+    """``(doc_id, before, words)``: the parts of documents that can hold a window, and how many words precede them.
+
+    A shared window has its telling word in it, so it lies within reach of one. Without
+    telling words each document is one part.
+    """
+    worded = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
+    if not telling:
+        return worded.select("doc_id", F.lit(0).alias("before"), "words")
+
+    def places(known: Column) -> Column:
+        marked = F.transform("words", lambda word, i: F.when(F.array_contains(known, word), F.greatest(F.lit(0), i - (window - 1))))
+        return F.when(F.size(known) > 0, F.array_distinct(F.array_compact(marked)))
+
+    before = bound(F.array_intersect("words", F.lit(telling)), places)
+    parts = worded.select("doc_id", "words", F.explode(before).alias("before"))
+    return parts.select("doc_id", "before", F.slice("words", F.col("before") + 1, 2 * window - 1).alias("words"))
+
+
 def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
     """``(doc_id, item_id, first, last)``: word positions in documents of the items' windows, from 1.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``item_words``.
     """
     prints = checkpointed(_item_fingerprints(items, window, gram))
-    worded = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
     if prints.count() <= BROADCAST_ROWS:
         prints = F.broadcast(prints)
-        marked = worded.select("doc_id", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
-    else:
-        # Only ids and hashes are shuffled to find the documents concerned; words follow for those alone.
-        marked = worded.select("doc_id", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
-        found = marked.join(prints.select("print").distinct(), "print", "left_semi").distinct()
-        marked = worded.join(found.groupBy("doc_id").agg(F.collect_set("print").alias("prints")), "doc_id")
-        marked = marked.select("doc_id", "words", F.explode("prints").alias("print"))
-    hits = marked.join(prints, "print")
+    parts = _neighbourhoods(docs, _telling_words(items, window), window)
+    marked = parts.select("doc_id", "before", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
     words, near, at = F.col("words"), F.col("near"), F.col("at")
     # Each shift puts the fingerprint elsewhere in a window; its words must agree from end to end.
     shifts = F.sequence(F.lit(0), F.lit(window - gram))
@@ -82,9 +104,9 @@ def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) ->
             lambda place: F.transform(F.filter(shifts, lambda shift: same(place, shift)), lambda shift: place - shift),
         )
     )
-    return hits.select("doc_id", "item_id", F.explode(extended).alias("first")).select(
-        "doc_id", "item_id", "first", (F.col("first") + window - 1).alias("last")
-    )
+    hits = marked.join(prints, "print").select("doc_id", "item_id", "before", F.explode(extended).alias("first"))
+    first = F.col("before") + F.col("first")
+    return hits.select("doc_id", "item_id", first.alias("first"), (first + window - 1).alias("last"))
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -104,19 +126,10 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         (shared_windows(docs, items.filter(size == n), n, min(n, GRAM_WORDS)) for n in lengths),
     )
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
-    covered = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
-        lambda done, s: F.struct(
-            F.greatest(done["end"], s["last"]).alias("end"),
-            (done["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(done["end"], s["first"] - 1))).alias("n"),
-        ),
-        lambda done: done["n"].cast("long"),
-    )
     return (
         hits.groupBy("doc_id")
         .agg(spans.alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-        .select("doc_id", covered.alias("n_hit"), "items")
+        .select("doc_id", covered(F.col("spans")).alias("n_hit"), "items")
     )
 
 
@@ -125,7 +138,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document is contaminated if at least a twentieth of its words is hit.
     """
-    sized = docs.select("doc_id", F.size(letter_words(F.col("text"))).cast("long").alias("n_words"))
+    sized = docs.select("doc_id", word_count(F.col("text")).alias("n_words"))
     hit = contaminated_words(docs, benchmark).withColumnRenamed("doc_id", "hit_id")
     joined = sized.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))

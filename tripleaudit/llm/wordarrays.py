@@ -45,6 +45,29 @@ def starts(size: Column, n: Column | int) -> Column:
     return F.when(size >= n, F.sequence(F.lit(1), (size - n + 1).cast("int"))).otherwise(F.array().cast("array<int>"))
 
 
+def gram_hash(words: Column, start: Column, n: int) -> Column:
+    """The hash of the ``n`` words from ``start`` (1 is the first) on."""
+    return F.xxhash64(*[F.get(words, start + (k - 1)) for k in range(n)])
+
+
 def gram_hashes(words: Column, n: int) -> Column:
     """The hash of each run of ``n`` words, in order."""
-    return F.transform(starts(F.size(words), n), lambda i: F.xxhash64(F.slice(words, i, n)))
+    return F.transform(starts(F.size(words), n), lambda i: gram_hash(words, i, n))
+
+
+def word_count(text: Column) -> Column:
+    """How many words of letters, digits and characters beyond ASCII a text has."""
+    return F.size(_words(text, BETWEEN_LETTERS)).cast("long")
+
+
+def covered(spans: Column) -> Column:
+    """How many places the ``(first, last)`` spans cover, given in order of their first place from 1 on."""
+    return F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
+        lambda done, s: F.struct(
+            F.greatest(done["end"], s["last"]).alias("end"),
+            (done["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(done["end"], s["first"] - 1))).alias("n"),
+        ),
+        lambda done: done["n"],
+    )
