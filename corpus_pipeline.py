@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleaudit.llm import bpe, contamination, secrets, simhash, toxicity
+from tripleaudit.llm import bpe, contamination, credentials, simhash, toxicity
 from tripleaudit.session import checkpoint_dir
 from tripleaudit.sources.tables import read_table
 
@@ -37,15 +37,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts and ``n_chars`` counted anew."""
     kind = docs.schema["n_chars"].dataType
-    clean = docs.withColumn("text", secrets.redacted(F.col("text")))
+    clean = docs.withColumn("text", credentials.redacted(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    definition = bpe.read_definition()
-    encoded = bpe.encoded_documents(docs, definition)
-    restored = bpe.decode(F.col("token_ids"), definition) == F.coalesce("text", F.lit(""))
+    encoded = bpe.encoded_documents(docs)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", restored.alias("restored"))
 
 

@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleaudit.llm.wordscan import freed
 from tripleaudit.sources.tables import read_table
 
 #: Distinct fragments a worker remembers before it starts afresh.
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 100_000
 
 _SPACE = (9, 10, 11, 12, 13, 32)
 
@@ -144,7 +145,7 @@ def encode(text: Column, definition: str) -> Column:
     @F.arrow_udf("binary")
     def packed_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for batch in texts:
+        for batch in freed(texts):
             yield pa.array((codec.encode(t.as_py() or "") for t in batch), pa.binary(), size=len(batch))
 
     return packed_ids(text)
@@ -156,30 +157,53 @@ def decode(ids: Column, definition: str) -> Column:
     @F.arrow_udf("string")
     def text_of(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for batch in packed:
+        for batch in freed(packed):
             yield pa.array((codec.decode(p.as_py() or b"") for p in batch), pa.string(), size=len(batch))
 
     return text_of(ids)
 
 
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct of each text's packed ``token_ids`` and the ``decoded`` text that they stand for.
+
+    Both directions run in one worker, which holds the vocabulary once.
+    """
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+    def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(definition)
+        for batch in freed(texts):
+            ids = pa.array((codec.encode(t.as_py() or "") for t in batch), pa.binary(), size=len(batch))
+            decoded = pa.array((codec.decode(i.as_py()) for i in ids), pa.string(), size=len(batch))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return there_and_back(text)
+
+
 def n_tokens(ids: Column) -> Column:
     """How many tokens packed ids hold."""
     return F.octet_length(ids).cast("long") / F.lit(4)
 
 
 def encoded_documents(docs: DataFrame, definition: str | None = None) -> DataFrame:
-    """The documents with ``token_ids`` (packed) and ``n_tokens``; columns of those names are replaced."""
-    ids = encode(F.col("text"), definition or read_definition())
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens(F.col("token_ids")).cast("long"))
+    """The documents with ``token_ids`` (packed), ``n_tokens`` and the ``decoded`` text.
+
+    Columns of those names are replaced.
+    """
+    both = round_trip(F.col("text"), definition or read_definition())
+    return docs.withColumn("round_trip", both).withColumns({
+        "token_ids": F.col("round_trip.token_ids"),
+        "n_tokens": n_tokens(F.col("round_trip.token_ids")).cast("long"),
+        "decoded": F.col("round_trip.decoded"),
+    }).drop("round_trip")
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; one row per document with digests of ids and text."""
-    definition = read_definition()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return encoded_documents(docs, definition).select(
+    return encoded_documents(docs).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), definition).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleaudit.llm.wordscan import freed
 from tripleaudit.sources.tables import read_table
 
 #: Characters between the parts of one credential, at most.
@@ -101,7 +102,7 @@ def secret_spans(text: Column) -> Column:
     @F.arrow_udf(SPANS)
     def spans(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in texts:
+        for batch in freed(texts):
             yield pa.array(
                 [[dict(zip(("kind", "start", "end"), part)) for part in find_secrets(t.as_py() or "")] for t in batch], kind
             )
@@ -114,7 +115,7 @@ def redacted(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def without_secrets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in freed(texts):
             yield pa.array([None if (s := t.as_py()) is None else redact(s) for t in batch], pa.string())
 
     return without_secrets(text)

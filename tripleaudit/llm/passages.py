@@ -92,7 +92,7 @@ def _stretch_table(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     """``(doc_id, anchor, stretch)`` of every document, each once."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.freed(batches):
             for words in W.blocks(batch["text"]):
                 s = Stretches(words, length, anchor)
                 rows = _distinct(batch["doc_id"], words.first + s.doc, s.anchor, s.text)
@@ -106,7 +106,7 @@ def _window_table(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     """``(doc_id, window)`` of every window in the stretches that a document's ``compare`` lists."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.freed(batches):
             for words in W.blocks(batch["text"]):
                 s = Stretches(words, length, anchor)
                 chosen = s.windows_of(_members(batch["compare"], words, s.doc, s.text))
@@ -132,7 +132,7 @@ def _cut(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     """Remove every word covered by a window of a ``repeated`` stretch or in ``windows``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.freed(batches):
             for words in W.blocks(batch["text"]):
                 s = Stretches(words, length, anchor)
                 gone = s.windows_of(_members(batch["repeated"], words, s.doc, s.text))

@@ -123,7 +123,7 @@ def signals(text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in W.freed(texts):
             rows = [text_signals(words) for words in W.blocks(batch)]
             flat = np.concatenate(rows).ravel() if rows else np.zeros(0)
             yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(SIGNALS), flat)
@@ -157,7 +157,7 @@ def score(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def likelihood(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in W.freed(texts):
             rows = [model.scores(text_signals(words)) for words in W.blocks(batch)]
             yield pa.array(np.concatenate(rows) if rows else np.zeros(0))
 

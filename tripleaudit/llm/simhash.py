@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleaudit.llm.components import least_reachable
-from tripleaudit.llm.wordscan import LOWER
+from tripleaudit.llm.wordscan import LOWER, freed
 from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def simhashes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in freed(texts):
             yield pa.array([simhash(t.as_py() or "", shingle) for t in batch], pa.int64())
 
     return simhashes(text)

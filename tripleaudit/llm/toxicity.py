@@ -70,7 +70,7 @@ def train(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for batch in batches:
+        for batch in W.freed(batches):
             labels = batch["label"].to_numpy()
             for words in W.blocks(batch["text"], WORD_BYTES, lower=True):
                 keys = np.unique((lambda doc, f: doc << HASH_BITS | f)(*text_features(words)))
@@ -103,7 +103,7 @@ def score(text: Column, model: tuple[np.ndarray, np.ndarray, float]) -> Column:
         weights = np.zeros(1 << HASH_BITS)
         weights[places] = values
         counts = weights != 0
-        for batch in texts:
+        for batch in W.freed(texts):
             sums = np.full(len(batch), bias)
             for words in W.blocks(batch, WORD_BYTES, lower=True):
                 doc, feature = text_features(words)

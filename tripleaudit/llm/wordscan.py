@@ -52,6 +52,14 @@ class Words:
         return len(self.bounds) - 1
 
 
+def freed(batches: Iterator) -> Iterator:
+    """The batches one by one, with what the last one took given back before the next: idle workers stay small."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64, at least ``n`` of them."""
     if base not in _powers or len(_powers[base]) < n:
