@@ -88,10 +88,10 @@ def _real_day(s: Column, pattern: str) -> Column:
     y = F.regexp_extract(s, pattern, 1)
     m = F.regexp_extract(s, pattern, 2)
     d = F.regexp_extract(s, pattern, 3)
-    year = F.when(F.length(y) <= 6, y.cast("int"))
-    # Years outside Spark's date range are checked with the proleptic rule.
+    # Leap years repeat every 400 years, so a year's last four digits decide, however long it is.
+    year = F.right(y, F.lit(4)).try_cast("int")
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month, day = m.cast("int"), d.cast("int")
+    month, day = m.try_cast("int"), d.try_cast("int")
     last = (
         F.when(month == 2, F.when(leap, 29).otherwise(28))
         .when(month.isin(4, 6, 9, 11), 30)
@@ -156,9 +156,9 @@ def date_value(lexical: Column, datatype: Column) -> Column:
 def epoch_millis_timestamp(millis: Column) -> Column:
     """A timestamp from milliseconds since 1970-01-01 UTC (decimal or long).
 
-    Values beyond Spark's timestamp range (year 9999) give null.
+    Values beyond what a Spark timestamp holds give null.
     """
     return F.when(
-        millis.between(F.lit(-62135596800000), F.lit(253402300799999)),
+        millis.between(F.lit(-9223372036854775), F.lit(9223372036854775)),
         F.timestamp_millis(millis.cast("bigint")),
     )

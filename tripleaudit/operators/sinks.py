@@ -103,7 +103,7 @@ def write_results(
 ) -> str:
     """Write the exported sample of a metric; returns the run folder."""
     path = run_folder(root, metric, run_id)
-    sample = result_sample(rows, keys or ["source"], n)
+    sample = rows if n is None else result_sample(rows, keys or ["source"], n)
     write_json(sample, path, single_file=n is not None)
     return path
 
@@ -130,7 +130,7 @@ def run_statistics(
     """The eleven-column run record from a ``graph_size`` row and measured times.
 
     ``calculationDate`` is ``started_at`` formatted ``yyyy-MM-dd'T'HH:mm:ssZ``
-    in the session time zone; rates are null when a count is 0.
+    in UTC; rates are null when a count is 0.
     """
     if started_at.tzinfo is None:
         started_at = started_at.replace(tzinfo=timezone.utc)
@@ -143,7 +143,7 @@ def run_statistics(
         return F.try_divide(a.cast("double"), F.when(b != 0, b.cast("double")))
 
     return size.select(
-        F.date_format(F.lit(started_at), "yyyy-MM-dd'T'HH:mm:ssZ").alias("calculationDate"),
+        F.lit(started_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+0000")).alias("calculationDate"),
         F.lit(metric).alias("metric"),
         load.alias("loadGraphTime"),
         proc.alias("processTime"),

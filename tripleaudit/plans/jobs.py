@@ -56,6 +56,13 @@ def load_edges(spark: SparkSession, source, on_error: str = "drop") -> tuple[Dat
     return edges, edges.count()
 
 
+def timed_edges(spark: SparkSession, source, on_error: str = "drop") -> tuple[DataFrame, int]:
+    """The materialised edge table and the milliseconds that reading and counting it took."""
+    start = time.time()
+    edges, _ = load_edges(spark, source, on_error)
+    return edges, _ms(start)
+
+
 def _ms(start: float) -> int:
     return int(round((time.time() - start) * 1000))
 
@@ -91,14 +98,13 @@ def run_interlinking(
     subjects: DataFrame | None = None,
     sample_size: int | None = 100,
     edges: DataFrame | None = None,
+    load_ms: int = 0,
 ) -> RunResult:
     """Interlinking of every node (or of ``subjects``) per hop level, labelled and exported."""
     bad, normal = check_thresholds(bad, normal)
     started_at = datetime.now(timezone.utc)
-    t0 = time.time()
     if edges is None:
-        edges, _ = load_edges(spark, source, on_error)
-    load_ms = _ms(t0)
+        edges, load_ms = timed_edges(spark, source, on_error)
     t1 = time.time()
     rows = checkpointed(label(X.interlinking(edges, depth, subjects), bad, normal))
     process_ms = _ms(t1)
@@ -118,15 +124,14 @@ def run_schema(
     subjects: DataFrame | None = None,
     sample_size: int | None = 100,
     edges: DataFrame | None = None,
+    load_ms: int = 0,
 ) -> RunResult:
     """Schema completeness of every resource (or of ``subjects``), labelled and exported."""
     bad, normal = check_thresholds(bad, normal)
     C.clean_properties(properties)
     started_at = datetime.now(timezone.utc)
-    t0 = time.time()
     if edges is None:
-        edges, _ = load_edges(spark, source, on_error)
-    load_ms = _ms(t0)
+        edges, load_ms = timed_edges(spark, source, on_error)
     t1 = time.time()
     rows = checkpointed(label(C.schema_completeness(edges, properties, subjects), bad, normal))
     process_ms = _ms(t1)
@@ -134,10 +139,31 @@ def run_schema(
                    root, run_id, sample_size)
 
 
+def report(
+    edges: DataFrame, metric: str, root: str, run_id: str, load_ms: int, properties=None, subjects: DataFrame | None = None
+) -> int:
+    """Write an unlabelled report and its run record; returns how many rows the report has.
+
+    With ``properties`` it is the schema completeness of every resource (or of
+    ``subjects``), written as a sample; without, the size of the graph.
+    """
+    started_at = datetime.now(timezone.utc)
+    t0 = time.time()
+    if properties is None:
+        rows = checkpointed(G.graph_size(edges))
+        S.write_json(rows, S.run_folder(root, metric, run_id), single_file=True)
+    else:
+        rows = checkpointed(C.schema_completeness(edges, properties, subjects))
+        S.write_results(rows, root, metric, run_id, keys=["source"])
+    process_ms = _ms(t0)
+    S.write_statistics(S.run_statistics(G.graph_size(edges), metric, started_at, load_ms, process_ms), root, run_id)
+    return rows.count()
+
+
 def run_graph_statistics(spark: SparkSession, source, on_error: str = "drop") -> DataFrame:
     """``(numVertices, numEdges)`` of the graph read from ``source``."""
     lines = read_lines(spark, source)
-    return G.graph_size(G.as_edges(NT.scan_lines(lines, on_error=on_error, keep=())))
+    return G.graph_size(checkpointed(G.as_edges(NT.scan_lines(lines, on_error=on_error, keep=()))))
 
 
 def run_schema_report(spark: SparkSession, source, properties, on_error: str = "drop", show: int = 100) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made assessments over a folder of landed tables.
 
 Every function takes ``(spark, folder)``, reads the tables it needs from
-``folder`` and returns a lazy DataFrame; nothing runs until the caller acts.
+``folder`` and returns a DataFrame. Queries that read the parsed graph more than
+once, expand hops or write results run those steps at once; the others are lazy.
 They are thin compositions of the operators in ``tripleaudit.operators``
 with the default parameters of the microblog archive.
 """
@@ -27,7 +28,7 @@ from ..operators import traversal as TR
 from ..sources import landing as L
 from ..sources import ntriples as NT
 from ..sources import quads as Q
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, checkpointed
 from ..sources import tables
 from . import jobs as J
 from . import requests as R
@@ -47,12 +48,20 @@ def landed_edges(spark: SparkSession, folder: str) -> DataFrame:
     return G.as_edges(landed_triples(spark, folder))
 
 
+def parsed_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """``landed_edges``, parsed once and materialised for queries that read them more than once."""
+    return checkpointed(landed_edges(spark, folder))
+
+
 def nt_scan(spark: SparkSession, folder: str) -> DataFrame:
     return landed_triples(spark, folder).select("line_id", *NT.TRIPLE_COLUMNS)
 
 
 def nt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return NT.quarantine_lines(tables.nt_lines(spark, folder))
+    """Set the malformed lines aside in a table of their own and return it."""
+    path = f"{output_root(spark)}/quarantine/{S.new_run_id()}"
+    NT.write_quarantine(tables.nt_lines(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +73,7 @@ def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, folder: str) -> DataFrame:
-    return G.graph_size(landed_edges(spark, folder))
+    return G.graph_size(parsed_edges(spark, folder))
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,15 +122,16 @@ def measurement_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return X.distinct_sources(interlinking(spark, folder))
+    """Every subject is scored, at the first hop at least, so the subjects are the sources."""
+    return X.distinct_sources(landed_edges(spark, folder).select(F.col("src").alias("source")))
 
 
 def schema_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return C.schema_completeness(landed_edges(spark, folder), DEFAULT_PROPERTIES)
+    return C.schema_completeness(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
 
 
 def missing_properties(spark: SparkSession, folder: str) -> DataFrame:
-    return C.missing_properties(landed_edges(spark, folder), DEFAULT_PROPERTIES)
+    return C.missing_properties(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
 
 
 def labelled_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,21 +161,23 @@ def subject_set_members(spark: SparkSession, folder: str) -> DataFrame:
     """``(set_name, node)``: cleaned, distinct members of the analysts' sets.
 
     Set names are trimmed and lower-cased; nodes trimmed and stripped of
-    enclosing angle brackets; null members dropped.
+    enclosing angle brackets. A set whose members are all null keeps one null
+    member, so that it is not lost; other null members are dropped.
     """
     sets = tables.read_table(spark, folder, tables.SUBJECT_SETS)
-    return (
-        sets.select(
-            F.lower(F.trim("set_name")).alias("set_name"),
-            F.regexp_replace(F.trim("node"), r"^<(.*)>$", "$1").alias("node"),
-        )
-        .filter(F.col("node").isNotNull())
-        .distinct()
+    members = sets.select(
+        F.lower(F.trim("set_name")).alias("set_name"),
+        F.regexp_replace(F.trim("node"), r"^<(.*)>$", "$1").alias("node"),
     )
+    named = members.filter(F.col("node").isNotNull()).distinct()
+    empty = members.groupBy("set_name").agg(F.max("node").alias("node")).filter(F.col("node").isNull())
+    return named.unionByName(empty)
 
 
 def subject_selection(spark: SparkSession, folder: str, set_name: str = DEFAULT_SUBJECT_SET) -> DataFrame:
-    chosen = subject_set_members(spark, folder).filter(F.col("set_name") == set_name.strip().lower())
+    chosen = subject_set_members(spark, folder).filter(
+        (F.col("set_name") == set_name.strip().lower()) & F.col("node").isNotNull()
+    )
     return X.interlinking(landed_edges(spark, folder), DEFAULT_DEPTH, chosen.select("node"))
 
 
@@ -179,7 +191,7 @@ def schema_label_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_completeness_by_class(spark: SparkSession, folder: str) -> DataFrame:
-    edges = landed_edges(spark, folder)
+    edges = parsed_edges(spark, folder)
     typed = G.type_edges(edges).distinct()
     scored = label(C.schema_completeness(edges, DEFAULT_PROPERTIES))
     joined = typed.join(scored, typed["node"] == scored["source"], "inner")
@@ -201,7 +213,7 @@ def _label_counts(df: DataFrame) -> list:
 
 
 def file_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    triples = NT.scan_lines(tables.nt_lines(spark, folder), keep=("file_name",))
+    triples = checkpointed(NT.scan_lines(tables.nt_lines(spark, folder), keep=("file_name",)))
     edges = G.as_edges(triples)
     posts = triples.filter(
         (F.col("predicate") == T.RDF_TYPE) & (F.col("object") == POST_CLASS)
@@ -222,7 +234,7 @@ def subject_set_assessment(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = members.join(scored, on="node", how="left")
     return joined.groupBy("set_name").agg(
-        F.count(F.lit(1)).alias("n_members"),
+        F.count("node").alias("n_members"),
         F.count("_scored").alias("n_scored"),
         *_label_counts(joined),
     )
@@ -253,11 +265,12 @@ def post_times(edges: DataFrame) -> DataFrame:
 
 
 def daily_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
-    edges = landed_edges(spark, folder)
+    edges = parsed_edges(spark, folder)
     times = post_times(edges)
     scored = label(C.schema_completeness(edges, DEFAULT_PROPERTIES))
     joined = times.join(scored, times["post"] == scored["source"], "inner")
-    return joined.groupBy(F.to_date("posted_at").alias("day")).agg(
+    utc_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_millis("posted_at") / 86_400_000).cast("int"))
+    return joined.groupBy(utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.avg("measurement").alias("avg_measurement"),
         (F.count_if(F.col("contextualAssessment") == "GOOD") / F.count(F.lit(1))).alias("good_share"),
@@ -265,10 +278,10 @@ def daily_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assessment_snapshot_diff(spark: SparkSession, folder: str, cutoff: str = SNAPSHOT_CUTOFF) -> DataFrame:
-    lines = tables.nt_lines(spark, folder)
-    before_lines = lines.filter(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
-    before = label(C.schema_completeness(G.as_edges(NT.scan_lines(before_lines)), DEFAULT_PROPERTIES))
-    after = label(C.schema_completeness(G.as_edges(NT.scan_lines(lines)), DEFAULT_PROPERTIES))
+    triples = checkpointed(NT.scan_lines(tables.nt_lines(spark, folder), keep=("arrived_at",)))
+    landed_before = triples.filter(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
+    before = label(C.schema_completeness(G.as_edges(landed_before), DEFAULT_PROPERTIES))
+    after = label(C.schema_completeness(G.as_edges(triples), DEFAULT_PROPERTIES))
     b = before.select("source", F.col("contextualAssessment").alias("label_before"),
                       F.col("measurement").alias("measurement_before"))
     a = after.select("source", F.col("contextualAssessment").alias("label_after"),
@@ -298,11 +311,11 @@ def duplicate_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def declared_range_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    return P.declared_range_conformance(graph_edges(spark, folder))
+    return P.declared_range_conformance(checkpointed(graph_edges(spark, folder)))
 
 
 def declared_domain_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    return P.declared_domain_conformance(graph_edges(spark, folder))
+    return P.declared_domain_conformance(checkpointed(graph_edges(spark, folder)))
 
 
 def file_scoped_graph_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +329,10 @@ def file_scoped_graph_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quads_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.scan_quads(tables.read_table(spark, folder, tables.QUADS))
+    """The usable statements of the export; unusable rows are kept in a table of their own."""
+    quads = tables.read_table(spark, folder, tables.QUADS)
+    Q.write_rejected(quads, f"{output_root(spark)}/rejected-quads/{S.new_run_id()}")
+    return Q.scan_quads(quads)
 
 
 def combined_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +353,7 @@ def language_tag_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_interlinking(spark: SparkSession, folder: str) -> DataFrame:
     edges = G.as_edges(combined_triples(spark, folder))
-    sources = quads_scan(spark, folder).select(F.col("subject").alias("node")).distinct()
+    sources = Q.scan_quads(tables.read_table(spark, folder, tables.QUADS)).select(F.col("subject").alias("node")).distinct()
     return X.interlinking(edges, DEFAULT_DEPTH, sources)
 
 
@@ -485,10 +501,10 @@ def statistics_json_sink(spark: SparkSession, folder: str) -> DataFrame:
 def combined_assessment(spark: SparkSession, folder: str) -> DataFrame:
     """Both labelled metrics over one parse of the landed lines, as common records."""
     root = output_root(spark)
-    edges, _ = J.load_edges(spark, tables.nt_lines(spark, folder))
+    edges, load_ms = J.timed_edges(spark, tables.nt_lines(spark, folder))
     run_id = S.new_run_id()
-    links = J.run_interlinking(spark, None, root, f"{run_id}-interlinking", edges=edges)
-    schema = J.run_schema(spark, None, root, DEFAULT_PROPERTIES, f"{run_id}-schema", edges=edges)
+    links = J.run_interlinking(spark, None, root, f"{run_id}-interlinking", edges=edges, load_ms=load_ms)
+    schema = J.run_schema(spark, None, root, DEFAULT_PROPERTIES, f"{run_id}-schema", edges=edges, load_ms=load_ms)
 
     def labelled_records(rows: DataFrame, metric: str, level: bool) -> DataFrame:
         level_col = F.col("level").cast("int") if level else F.lit(None).cast("int")

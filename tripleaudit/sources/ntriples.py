@@ -25,20 +25,6 @@ STATUS_SKIPPED = "skipped"
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "object_kind")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Give a small, unsplittable input at least one task per core.
-
-    Parsing is CPU-bound per line.  A large landing table already arrives in
-    thousands of splits and is left alone (no shuffle); a single small file,
-    which Spark reads as one or two tasks, is spread round-robin.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _with_status(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_line`` (trimmed), ``_obj`` (raw object or '') and ``status``.
 
@@ -93,7 +79,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     language tag exactly as written).  Term columns are null unless the line
     is valid.
     """
-    staged = _with_status(spread(lines), value_col)
+    staged = _with_status(lines, value_col)
     valid = F.col("status") == STATUS_VALID
     heads = staged.select(
         "*",
@@ -146,7 +132,7 @@ def scan_lines(
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Landed lines that are not valid statements, with a reason."""
-    staged = _with_status(spread(lines))
+    staged = _with_status(lines)
     return staged.filter(F.col("status") == STATUS_MALFORMED).select(
         "line_id", "file_name", "line_no", "value", malformed_reason(F.col("_line")).alias("reason")
     )
