@@ -170,17 +170,21 @@ def without_repeated_passages(
     """
     docs = docs.select("doc_id", "text")
     stretches = _stretch_table(docs, length, anchor)
+    # Most anchors stand in one document only: what follows works on the others.
+    common = checkpointed(stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
+    shared = checkpointed(stretches.join(common, "anchor"))
     # One row per anchor and stretch: how many documents have it, and which is the first.
-    kinds = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("rows"))
-    shared = checkpointed(kinds.join(per_anchor.filter("rows > 1").select("anchor", "kinds"), "anchor"))
+    kinds = checkpointed(
+        shared.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    )
     repeated = (
-        stretches.join(shared.filter("n > 1").select("anchor", "stretch", "first_id"), ["anchor", "stretch"])
+        shared.join(kinds.filter("n > 1").select("anchor", "stretch", "first_id"), ["anchor", "stretch"])
         .filter("doc_id > first_id")
         .groupBy("doc_id").agg(F.collect_set("stretch").alias("repeated"))
     )
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
     compare = (
-        shared.filter("kinds > 1").groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_set("stretch").alias("compare"))
+        kinds.join(several, "anchor").groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_set("stretch").alias("compare"))
     )
     windows = checkpointed(_window_table(docs.join(compare, "doc_id"), length, anchor))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
