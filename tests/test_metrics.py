@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tripleaudit.functions import terms as T
 from tripleaudit.functions.rules import apply_rule_set, quality_levels
 from tripleaudit.operators import completeness as C
 from tripleaudit.operators import expansion as X
@@ -20,8 +21,8 @@ EDGES = [
 ]
 
 
-def edges_df(spark):
-    return spark.createDataFrame(EDGES, "src string, predicate string, dst string, dst_kind string")
+def edges_df(spark, rows=EDGES):
+    return spark.createDataFrame(rows, "src string, predicate string, dst string, dst_kind string")
 
 
 def brute_levels(depth):
@@ -117,3 +118,17 @@ def test_hub_nodes_top_k(spark):
     rows = G.hub_nodes(edges_df(spark).dropDuplicates(["src", "predicate", "dst"]), k=2).collect()
     assert [r.rank for r in rows] == [1, 2]
     assert rows[0].degree >= rows[1].degree
+
+
+def test_gaps_together(spark):
+    rows = [
+        ("a", T.RDF_TYPE, "C", "iri"), ("a", T.RDF_TYPE, "D", "iri"), ("a", "p", "x", "iri"), ("a", "p", "x", "iri"),
+        ("b", T.RDF_TYPE, "C", "iri"), ("b", "r", '"1"', "literal"), ("c", T.RDF_TYPE, "C", "iri"),
+    ]
+    got = {r["class"]: tuple(r)[1:] for r in C.gaps_together(edges_df(spark, rows), "r,p").collect()}
+    assert got == {
+        "C": ("p", "r", 3, 2, 2, 1, 1 / 3),
+        "D": ("p", "r", 1, 0, 1, 0, 0.0),
+        None: ("p", "r", 3, 3, 3, 3, 1.0),
+    }
+    assert C.gaps_together(edges_df(spark, rows), "p").isEmpty()

@@ -85,6 +85,20 @@ def test_rdf_lists(spark):
     assert got == [("_:l1", 1, "A"), ("_:l1", 2, "B")]
 
 
+def test_rdf_lists_of_all_lengths_and_a_shared_tail(spark):
+    f, r, nil = RDF + "first", RDF + "rest", RDF + "nil"
+    rows, want = [], []
+    for n in (1, 2, 3, 7, 8, 9):
+        for i in range(1, n + 1):
+            rest = f"_:{n}x{i + 1}" if i < n else nil
+            rows += [(f"_:{n}x{i}", f, f"m{i}", "iri"), (f"_:{n}x{i}", r, rest, "bnode")]
+            want.append((f"_:{n}x1", i, f"m{i}"))
+    rows += [("_:other", f, "o", "iri"), ("_:other", r, "_:9x8", "bnode")]
+    want += [("_:other", 1, "o"), ("_:other", 2, "m8"), ("_:other", 3, "m9")]
+    got = sorted(tuple(x) for x in TR.rdf_list_members(edges_df(spark, rows)).collect())
+    assert got == sorted(want)
+
+
 def test_xsd_validity(spark):
     cases = [
         (" 12 ", xsd.XSD_LONG, True), ("9223372036854775808", xsd.XSD_LONG, False),

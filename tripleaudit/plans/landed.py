@@ -127,11 +127,15 @@ def distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return C.schema_completeness(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
+    return C.schema_completeness(landed_edges(spark, folder), DEFAULT_PROPERTIES)
 
 
 def missing_properties(spark: SparkSession, folder: str) -> DataFrame:
-    return C.missing_properties(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
+    return C.missing_properties(landed_edges(spark, folder), DEFAULT_PROPERTIES)
+
+
+def predicate_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return C.gaps_together(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
 
 
 def labelled_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,8 +423,9 @@ def archive_reach_distance(spark: SparkSession, folder: str, root: str = ARCHIVE
 
 
 def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
-    edges = landed_edges(spark, folder)
-    return TR.weakly_connected_components(edges, G.graph_vertices(edges))
+    resource = F.when(F.col("dst_kind") != T.KIND_LITERAL, F.col("dst")).alias("dst")
+    edges = checkpointed(landed_edges(spark, folder).select("src", resource, "dst_kind").distinct())
+    return TR.weakly_connected_components(edges, G.resource_vertices(edges))
 
 
 def rdf_list_members(spark: SparkSession, folder: str) -> DataFrame:
