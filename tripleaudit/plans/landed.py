@@ -553,8 +553,7 @@ def launch_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_label_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out predictions of interlinking labels from one-hop features."""
+    """Interlinking labels of every node, predicted from one-hop features."""
     from ..operators import model as M
 
-    edges = G.graph_edges(landed_triples(spark, folder))
-    return M.train_and_score(labelled_interlinking(spark, folder), edges)
+    return M.predicted_labels(checkpointed(graph_edges(spark, folder)), DEFAULT_DEPTH)
