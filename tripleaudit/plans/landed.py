@@ -20,9 +20,12 @@ from ..functions import rules
 from ..functions.rules import label
 from ..operators import approx as A
 from ..operators import completeness as C
+from ..operators import consistency as D
 from ..operators import expansion as X
 from ..operators import graph as G
+from ..operators import importance as I
 from ..operators import profiles as P
+from ..operators import records
 from ..operators import sinks as S
 from ..operators import traversal as TR
 from ..sources import landing as L
@@ -557,3 +560,30 @@ def quality_label_model(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import model as M
 
     return M.predicted_labels(checkpointed(graph_edges(spark, folder)), DEFAULT_DEPTH)
+
+
+# ---------------------------------------------------------------------------
+# Records, consistency and repairs.
+# ---------------------------------------------------------------------------
+
+
+def post_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post as one typed row, ready for analysis."""
+    triples = NT.scan_lines(tables.nt_lines(spark, folder), on_error="drop", keep=("file_name",))
+    return records.post_records(G.as_edges(NT.scope_blank_nodes(triples)), VOCAB)
+
+
+def consistency_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """Disjoint classes with their members and violations; the violating nodes are written to a table of their own."""
+    edges = parsed_edges(spark, folder)
+    pairs = checkpointed(D.disjoint_pairs(edges))
+    classes = pairs.select(F.explode(F.array("class_a", "class_b")).alias("class")).distinct()
+    members = checkpointed(D.class_members(edges, classes))
+    path = f"{output_root(spark)}/consistency/{S.new_run_id()}"
+    D.disjointness_violations(members, pairs).write.mode("errorifexists").parquet(path)
+    return D.disjointness_summary(pairs, members, spark.read.parquet(path))
+
+
+def repair_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes that lack a property their class should have, weighed by their importance in the link graph."""
+    return I.repair_priorities(parsed_edges(spark, folder), DEFAULT_PROPERTIES)
