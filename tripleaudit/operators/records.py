@@ -9,6 +9,9 @@ from ..functions import terms as T
 from ..functions import xsd as X
 from ..session import checkpointed
 
+#: Columns that a post's own statements fill with one value each.
+POST_VALUES = ("author", "text", "lang", "posted_at", "repost_count", "favourite_count", "is_truncated")
+
 
 def _only(value: Column) -> Column:
     """The group's value if all that are not null agree, else null."""
@@ -22,46 +25,48 @@ def post_records(edges: DataFrame, vocab: str) -> DataFrame:
     property without a valid value, or with several different ones, is null.
     Posts are one aggregation; only the few coordinate nodes need a join.
     """
-    single = ("hasUser", "hasText", "hasLang", "hasRepostCount", "hasFavouriteCount", "isTruncated", "hasTimeStampMs")
-    wanted = [T.RDF_TYPE, *(vocab + name for name in (*single, "hasHashtag", "mentions", "hasCoordinates", "lat", "long"))]
-    facts = checkpointed(edges.filter(F.col("predicate").isin(wanted)))
     lexical, _, datatype = T.key_parts(F.col("dst"))
     is_iri, is_literal = F.col("dst_kind") == T.KIND_IRI, F.col("dst_kind") == T.KIND_LITERAL
+    iris = {"author": "hasUser", "hashtag": "hasHashtag", "mention": "mentions"}
+    forms = {"text": "hasText", "lang": "hasLang"}
+    typed = {
+        "posted_at": ("hasTimeStampMs", lambda *form: X.epoch_millis_timestamp(X.unsigned_long_value(*form))),
+        "repost_count": ("hasRepostCount", X.long_value),
+        "favourite_count": ("hasFavouriteCount", X.long_value),
+        "is_truncated": ("isTruncated", X.bool_value),
+        "latitude": ("lat", X.double_value),
+        "longitude": ("long", X.double_value),
+    }
     has = lambda name: F.col("predicate") == vocab + name
-    iri = lambda name: F.when(has(name) & is_iri, F.col("dst"))
-    form = lambda name: F.when(has(name) & is_literal, lexical)
-    typed = lambda name, read: F.when(has(name) & is_literal, read(lexical, datatype))
-    listed = lambda name: F.array_sort(F.collect_set(iri(name)))
+    # Each statement fills one column at most; the others stay null and cost next to nothing.
+    names = ["hasCoordinates", *iris.values(), *forms.values(), *(name for name, _ in typed.values())]
+    facts = checkpointed(edges.filter(F.col("predicate").isin(T.RDF_TYPE, *(vocab + name for name in names))).select(
+        F.col("src").alias("node"),
+        (is_iri & (F.col("predicate") == T.RDF_TYPE) & (F.col("dst") == vocab + "Post")).alias("is_post"),
+        F.when(has("hasCoordinates") & ~is_literal, F.col("dst")).alias("place"),
+        *(F.when(has(name) & is_iri, F.col("dst")).alias(column) for column, name in iris.items()),
+        *(F.when(has(name) & is_literal, lexical).alias(column) for column, name in forms.items()),
+        *(F.when(has(name) & is_literal, read(lexical, datatype)).alias(column) for column, (name, read) in typed.items()),
+    ))
 
     posts = (
-        facts.filter(~F.col("src").startswith("_:") & ~F.col("predicate").isin(vocab + "lat", vocab + "long"))
-        .groupBy(F.col("src").alias("post"))
+        facts.filter(~F.col("node").startswith("_:"))
+        .groupBy(F.col("node").alias("post"))
         .agg(
-            F.max((F.col("predicate") == T.RDF_TYPE) & is_iri & (F.col("dst") == vocab + "Post")).alias("is_post"),
-            _only(iri("hasUser")).alias("author"),
-            _only(form("hasText")).alias("text"),
-            _only(form("hasLang")).alias("lang"),
-            _only(X.epoch_millis_timestamp(typed("hasTimeStampMs", X.unsigned_long_value))).alias("posted_at"),
-            _only(typed("hasRepostCount", X.long_value)).alias("repost_count"),
-            _only(typed("hasFavouriteCount", X.long_value)).alias("favourite_count"),
-            _only(typed("isTruncated", X.bool_value)).alias("is_truncated"),
-            listed("hasHashtag").alias("hashtags"),
-            listed("mentions").alias("mentions"),
+            F.max("is_post").alias("is_post"),
+            *(_only(F.col(c)).alias(c) for c in POST_VALUES),
+            F.array_sort(F.collect_set("hashtag")).alias("hashtags"),
+            F.array_sort(F.collect_set("mention")).alias("mentions"),
         )
         .filter("is_post")
     )
-    places = facts.select(
-        F.col("src").alias("place"),
-        typed("lat", X.double_value).alias("lat"),
-        typed("long", X.double_value).alias("long"),
-    ).filter("lat IS NOT NULL OR long IS NOT NULL").distinct()
+    places = (
+        facts.filter("latitude IS NOT NULL OR longitude IS NOT NULL")
+        .select(F.col("node").alias("place"), "latitude", "longitude").distinct()
+    )
     located = (
-        facts.filter(has("hasCoordinates") & ~is_literal)
-        .select(F.col("src").alias("post"), F.col("dst").alias("place")).distinct()
+        facts.filter("place IS NOT NULL").select(F.col("node").alias("post"), "place").distinct()
         .join(places, on="place")
-        .groupBy("post").agg(_only(F.col("lat")).alias("latitude"), _only(F.col("long")).alias("longitude"))
-    )
-    return posts.join(located, on="post", how="left").select(
-        "post", "author", "text", "lang", "posted_at", "repost_count", "favourite_count", "is_truncated",
-        "latitude", "longitude", "hashtags", "mentions",
+        .groupBy("post").agg(*(_only(F.col(c)).alias(c) for c in ("latitude", "longitude")))
     )
+    return posts.join(located, on="post", how="left").select("post", *POST_VALUES, "latitude", "longitude", "hashtags", "mentions")
