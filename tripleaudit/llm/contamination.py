@@ -23,10 +23,12 @@ from tripleaudit.sources.tables import read_table
 WINDOW_WORDS = 13
 #: Words of a fingerprint, at most.
 GRAM_WORDS = 6
-#: With more telling words than these, every document is fingerprinted.
+#: With more telling words than these, no part of a document is passed over.
 TELLING_WORDS = 20_000
-#: A fingerprint table of more rows is joined by a shuffle instead of being sent to every executor.
+#: A fingerprint table of more rows is not sent to every executor with its words.
 BROADCAST_ROWS = 100_000
+#: So many fingerprints without words are sent, to leave out parts of documents before a shuffle.
+BROADCAST_PRINTS = 5_000_000
 
 
 def fingerprints(words: Column, window: int, gram: int) -> Column:
@@ -63,20 +65,18 @@ def _telling_words(items: DataFrame, window: int) -> list[str]:
 def _neighbourhoods(docs: DataFrame, telling: list[str], window: int) -> DataFrame:
     """``(doc_id, before, words)``: the parts of documents that can hold a window, and how many words precede them.
 
-    A shared window has its telling word in it, so it lies within reach of one. Without
-    telling words each document is one part.
+    A part starts at every ``window``-th word and has at most ``2 * window - 1`` words, so each
+    window lies in one, and no row grows with its document. A shared window has its telling
+    word in it; if these are given, parts without any are left out.
     """
+    length = 2 * window - 1
     worded = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
-    if not telling:
-        return worded.select("doc_id", F.lit(0).alias("before"), "words")
-
-    def places(known: Column) -> Column:
-        marked = F.transform("words", lambda word, i: F.when(F.array_contains(known, word), F.greatest(F.lit(0), i - (window - 1))))
-        return F.when(F.size(known) > 0, F.array_distinct(F.array_compact(marked)))
-
-    before = bound(F.array_intersect("words", F.lit(telling)), places)
-    parts = worded.select("doc_id", "words", F.explode(before).alias("before"))
-    return parts.select("doc_id", "before", F.slice("words", F.col("before") + 1, 2 * window - 1).alias("words"))
+    part = lambda before: F.slice("words", before + 1, length)
+    before = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window), F.lit(window))
+    if telling:
+        told = lambda known: F.filter(before, lambda i: F.arrays_overlap(part(i), known))
+        before = bound(F.array_intersect("words", F.lit(telling)), lambda known: F.when(F.size(known) > 0, told(known)))
+    return worded.select("doc_id", F.inline(F.transform(before, lambda i: F.struct(i.alias("before"), part(i).alias("words")))))
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
@@ -85,10 +85,14 @@ def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) ->
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``item_words``.
     """
     prints = checkpointed(_item_fingerprints(items, window, gram))
-    if prints.count() <= BROADCAST_ROWS:
-        prints = F.broadcast(prints)
+    n_prints = prints.count()
     parts = _neighbourhoods(docs, _telling_words(items, window), window)
     marked = parts.select("doc_id", "before", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
+    if n_prints <= BROADCAST_ROWS:
+        prints = F.broadcast(prints)
+    elif n_prints <= BROADCAST_PRINTS:
+        known = prints.select(F.col("print").alias("known")).distinct()
+        marked = marked.join(F.broadcast(known), F.col("print") == F.col("known"), "left_semi")
     words, near, at = F.col("words"), F.col("near"), F.col("at")
     # Each shift puts the fingerprint elsewhere in a window; its words must agree from end to end.
     shifts = F.sequence(F.lit(0), F.lit(window - gram))
