@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripleaudit.llm.wordarrays import gram_hashes, letter_words, word_count
+from tripleaudit.llm.wordarrays import gram_hashes, letter_words, text_key, word_count
 from tripleaudit.sources.tables import read_table
 
 #: Phrases that name a license, found word for word.
@@ -58,34 +58,37 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, label, is_phrase, first, last, share)``: phrases and notices found, by word places from 0.
+    """``(doc_id, text_key, label, is_phrase, first, last, share)``: phrases and notices found, by word places from 0.
 
     ``share`` is the part of the template's word pairs that agree: 1 for phrases.
+    Each text is searched by itself, also if its ``doc_id`` is null or that of another;
+    rows that repeat both give their finds once.
     """
     spark = docs.sparkSession
     templates = _templates(spark).withColumn("pair", F.xxhash64("one", "two"))
     telling = F.when(F.length("one") > F.length("two"), F.col("one")).otherwise(F.col("two"))
     telling = [row[0] for row in templates.filter("telling").select(telling).distinct().collect()]
-    worded = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
+    worded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), letter_words(F.col("text")).alias("words"))
     # A find has at least one telling pair; a document without the longer word of any has no votes worth joining.
     voting = F.when(F.arrays_overlap("words", F.lit(telling)), gram_hashes(F.col("words"), 2))
     votes = (
-        worded.select("doc_id", "words", F.posexplode(voting).alias("place", "pair"))
+        worded.select("doc_id", "text_key", "words", F.posexplode(voting).alias("place", "pair"))
         .join(F.broadcast(templates), "pair")
         .filter((F.get("words", F.col("place")) == F.col("one")) & (F.get("words", F.col("place") + 1) == F.col("two")))
     )
-    diagonals = votes.groupBy("doc_id", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+    diagonals = votes.groupBy("doc_id", "text_key", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.first("label").alias("label"), F.first("pairs").alias("pairs"), F.first("is_phrase").alias("is_phrase"),
-        F.count("*").alias("n"), F.min("place").alias("first"), (F.max("place") + 1).alias("last"),
+        # A repeated row votes again for the same pairs.
+        F.count_distinct("at").alias("n"), F.min("place").alias("first"), (F.max("place") + 1).alias("last"),
     )
     phrases = diagonals.filter("is_phrase AND n = pairs")
-    order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS, F.lit(True))
     merged = (
         diagonals.filter("NOT is_phrase")
         .withColumn("apart", apart.cast("int"))
         .withColumn("alignment", F.sum("apart").over(order))
-        .groupBy("doc_id", "template", "alignment")
+        .groupBy("doc_id", "text_key", "template", "alignment")
         .agg(
             F.first("label").alias("label"), F.first("pairs").alias("pairs"), F.first("is_phrase").alias("is_phrase"),
             F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
@@ -93,19 +96,19 @@ def license_spans(docs: DataFrame) -> DataFrame:
         # Votes from all over a long alignment are no notice: the span must be about as long as the template.
         .filter((F.col("n") >= NOTICE_SHARE * F.col("pairs")) & (F.col("last") - F.col("first") <= 1.5 * F.col("pairs") + 1))
     )
-    columns = ["doc_id", "label", "is_phrase", "first", "last", F.least(F.lit(1.0), F.col("n") / F.col("pairs")).alias("share")]
+    columns = ["doc_id", "text_key", "label", "is_phrase", "first", "last", F.least(F.lit(1.0), F.col("n") / F.col("pairs")).alias("share")]
     return phrases.select(columns).unionByName(merged.select(columns))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases, labels and the best score of every document.
 
-    A null text has no words. Rows that repeat a ``doc_id`` share the sum of their finds.
+    A null text has no words. Each row has the finds of its own text, also if its ``doc_id`` is repeated or null.
     """
     docs = read_table(spark, folder, "documents")
     phrase = F.col("is_phrase")
     labels = lambda chosen: F.array_join(F.array_sort(F.collect_set(chosen)), ",")
-    found = license_spans(docs).groupBy(F.col("doc_id").alias("found_id")).agg(
+    found = license_spans(docs).groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
         F.count_if(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("first"))).cast("long").alias("first_word"),
         F.max(F.when(phrase, F.col("first"))).cast("long").alias("last_word"),
@@ -113,6 +116,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("label")).alias("labels"),
         F.max("share").alias("score"),
     )
-    counted = docs.select("doc_id", word_count(F.col("text")).alias("n_words"))
-    joined = counted.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").drop("found_id")
+    counted = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), word_count(F.col("text")).alias("n_words"))
+    own = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    joined = counted.join(found, own, "left").drop("text_key", "found_id", "found_key")
     return joined.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

@@ -20,6 +20,11 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def text_key(text: Column) -> Column:
+    """A digest that tells rows apart whose ids are equal or null; never null itself."""
+    return F.coalesce(F.unhex(F.sha2(text.cast("binary"), 256)), F.lit(b""))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and all else as it is."""
     return F.translate(text, _UPPER, _LOWER)
