@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleaudit.llm.components import least_reachable
+from tripleaudit.llm.wordarrays import text_key
 from tripleaudit.llm.wordscan import LOWER, freed
 from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
@@ -98,6 +99,17 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -
     ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
+def _fingerprint_groups(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``(fingerprint, group, component_id)``: the group of each fingerprint of ``marked`` and its smallest ``doc_id``."""
+    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    group = least_reachable(linked_fingerprints(distinct, max_distance))
+    named = distinct.join(group, distinct["fingerprint"] == group["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("least", "fingerprint").alias("group")
+    )
+    first = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return checkpointed(named.join(first, "group").select("fingerprint", "group", "component_id"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -108,20 +120,31 @@ def near_duplicate_groups(
     gives a repeated row; a null ``doc_id`` names a group only if it has no other.
     """
     marked = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
-    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    group = least_reachable(linked_fingerprints(distinct, max_distance))
-    named = distinct.join(group, distinct["fingerprint"] == group["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("least", "fingerprint").alias("group")
-    )
-    first = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    of_fingerprint = checkpointed(named.join(first, "group").select("fingerprint", "component_id"))
+    of_fingerprint = _fingerprint_groups(marked, max_distance)
     return marked.join(of_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one left of each near-duplicate group: that with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents with one left of each near-duplicate group: that with the smallest ``doc_id``.
+
+    A null ``doc_id`` comes last; among equal ones the text's digest decides, and
+    of rows that repeat both any one stays.
+    """
+    key = text_key(F.col("text"))
+    marked = checkpointed(docs.select("doc_id", key.alias("key"), fingerprint(F.col("text")).alias("fingerprint")))
+    groups = _fingerprint_groups(marked, MAX_DISTANCE).select("fingerprint", "group")
+    copies = marked.join(groups, "fingerprint").groupBy("group", "doc_id", "key").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = copies.groupBy(F.col("group").alias("of")).agg(F.min(order).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))
+    judged = copies.join(first, F.col("group") == F.col("of")).select(
+        F.col("doc_id").alias("own_id"), F.col("key").alias("own_key"), stays.alias("stays"), "n"
+    )
+    # Most documents are alone in their group; only the others are looked up.
+    others = checkpointed(judged.filter("NOT stays OR n > 1"))
+    own = F.col("doc_id").eqNullSafe(F.col("own_id")) & (key == F.col("own_key"))
+    repeated = docs.join(others.filter("stays"), own, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, own, "left_anti").unionByName(repeated)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
