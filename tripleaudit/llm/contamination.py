@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleaudit.llm.wordarrays import bound, covered, gram_hash, gram_hashes, letter_words, starts, word_count
+from tripleaudit.llm.wordarrays import bound, covered, gram_hash, gram_hashes, letter_words, starts, text_key, word_count
 from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
 
@@ -63,31 +63,32 @@ def _telling_words(items: DataFrame, window: int) -> list[str]:
 
 
 def _neighbourhoods(docs: DataFrame, telling: list[str], window: int) -> DataFrame:
-    """``(doc_id, before, words)``: the parts of documents that can hold a window, and how many words precede them.
+    """``(doc_id, text_key, before, words)``: the parts of documents that can hold a window, and how many words precede them.
 
     A part starts at every ``window``-th word and has at most ``2 * window - 1`` words, so each
     window lies in one, and no row grows with its document. A shared window has its telling
     word in it; if these are given, parts without any are left out.
     """
     length = 2 * window - 1
-    worded = docs.select("doc_id", letter_words(F.col("text")).alias("words"))
+    worded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), letter_words(F.col("text")).alias("words"))
     part = lambda before: F.slice("words", before + 1, length)
     before = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window), F.lit(window))
     if telling:
         told = lambda known: F.filter(before, lambda i: F.arrays_overlap(part(i), known))
         before = bound(F.array_intersect("words", F.lit(telling)), lambda known: F.when(F.size(known) > 0, told(known)))
-    return worded.select("doc_id", F.inline(F.transform(before, lambda i: F.struct(i.alias("before"), part(i).alias("words")))))
+    parts = F.transform(before, lambda i: F.struct(i.alias("before"), part(i).alias("words")))
+    return worded.select("doc_id", "text_key", F.inline(parts))
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
-    """``(doc_id, item_id, first, last)``: word positions in documents of the items' windows, from 1.
+    """``(doc_id, text_key, item_id, first, last)``: word positions in documents of the items' windows, from 1.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``item_words``.
     """
     prints = checkpointed(_item_fingerprints(items, window, gram))
     n_prints = prints.count()
     parts = _neighbourhoods(docs, _telling_words(items, window), window)
-    marked = parts.select("doc_id", "before", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
+    marked = parts.select("doc_id", "text_key", "before", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
     if n_prints <= BROADCAST_ROWS:
         prints = F.broadcast(prints)
     elif n_prints <= BROADCAST_PRINTS:
@@ -108,18 +109,19 @@ def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) ->
             lambda place: F.transform(F.filter(shifts, lambda shift: same(place, shift)), lambda shift: place - shift),
         )
     )
-    hits = marked.join(prints, "print").select("doc_id", "item_id", "before", F.explode(extended).alias("first"))
+    hits = marked.join(prints, "print").select("doc_id", "text_key", "item_id", "before", F.explode(extended).alias("first"))
     first = F.col("before") + F.col("first")
-    return hits.select("doc_id", "item_id", first.alias("first"), (first + window - 1).alias("last"))
+    return hits.select("doc_id", "text_key", "item_id", first.alias("first"), (first + window - 1).alias("last"))
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc_id, n_hit, items)`` of every document that holds a window of a benchmark item.
+    """``(doc_id, text_key, n_hit, items)`` of every document that holds a window of a benchmark item.
 
     ``n_hit`` counts the document's words inside such windows, ``items`` lists the
     items they are from, as strings in order. Words are runs of letters, digits and
     characters beyond ASCII, with A-Z in lower case. Texts that are null or have no
-    word match nothing. Rows that repeat a ``doc_id`` share one result.
+    word match nothing. Each text is judged by itself, also if its ``doc_id`` is null or
+    that of another; rows that repeat both share one result.
     """
     items = checkpointed(benchmark.select("item_id", letter_words(F.col("text")).alias("item_words")).filter("size(item_words) > 0"))
     size = F.least(F.size("item_words"), F.lit(window))
@@ -131,23 +133,31 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     )
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     return (
-        hits.groupBy("doc_id")
+        hits.groupBy("doc_id", "text_key")
         .agg(spans.alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-        .select("doc_id", covered(F.col("spans")).alias("n_hit"), "items")
+        .select("doc_id", "text_key", covered(F.col("spans")).alias("n_hit"), "items")
     )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_hit, items, contaminated)`` of every document.
 
-    A document is contaminated if at least a twentieth of its words is hit.
+    A document is contaminated if at least a twentieth of its words is hit. Rows with
+    a null or repeated ``doc_id`` are judged by their own texts.
     """
-    sized = docs.select("doc_id", word_count(F.col("text")).alias("n_words"))
-    hit = contaminated_words(docs, benchmark).withColumnRenamed("doc_id", "hit_id")
-    joined = sized.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+    return _judged(docs, benchmark).drop("text_key")
+
+
+def _judged(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``contamination`` with the ``text_key`` of every document."""
+    sized = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), word_count(F.col("text")).alias("n_words"))
+    hit = contaminated_words(docs, benchmark).withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
+    own = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    joined = sized.join(hit, own, "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return joined.select(
         "doc_id",
+        "text_key",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -156,9 +166,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents less those that the benchmark contaminates."""
-    found = contamination(docs, benchmark).filter("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """The documents less those that the benchmark contaminates, whether or not they have a ``doc_id``."""
+    found = _judged(docs, benchmark).filter("contaminated")
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    own = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key(F.col("text")) == F.col("found_key"))
+    return docs.join(found, own, "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
