@@ -29,5 +29,11 @@ def test_layouts_give_the_same_turns(spark):
     ]
     for table in tables:
         assert [(r.role, r.text) for r in chat.canonical_turns(table).orderBy("turn").collect()] == said
+    # Made-up turns beside columns that other layouts have too.
+    clashing = spark.createDataFrame(
+        [(1, 0, "user", "hi", "x", "y"), (1, 1, "assistant", "yes", "x", "y")],
+        "conv_id int, turn int, role string, text string, input string, messages string",
+    )
+    assert [(r.role, r.text) for r in chat.canonical_turns(clashing).orderBy("turn").collect()] == said
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.createDataFrame([(1, "a")], "conv_id int, other string"))

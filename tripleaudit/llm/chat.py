@@ -26,6 +26,7 @@ _pair = lambda role, text: f"named_struct('role', '{role}', 'text', {text})"
 _messages = lambda column, role, text: f"transform({column}, m -> named_struct('role', m.{role}, 'text', m.{text}))"
 
 #: For each layout, its field paths and the expression of its turns; none if it has a row per turn.
+#: A table that has the fields of several is read by the first of them.
 LAYOUTS = [
     (("conv_id", "turn", "role", "text"), None),
     (("conv_id", "prompt", "completion"), f"array({_pair('user', 'prompt')}, {_pair('assistant', 'completion')})"),
@@ -68,12 +69,16 @@ _KNOWN = {path for paths, _ in LAYOUTS for path in paths}
 def canonical_turns(conversations: DataFrame) -> DataFrame:
     """``(conv_id, turn, role, text)`` of a table in any known layout.
 
-    Fields that no layout has are ignored. Null roles and texts become empty;
-    a table in an unknown layout is an error.
+    Further fields are ignored, whatever their names: if no layout has exactly the known
+    fields of the table, the first of ``LAYOUTS`` whose fields are all there is taken.
+    Null roles and texts become empty; a table in an unknown layout is an error.
     """
-    own = fingerprint(field_paths(conversations.schema) & _KNOWN)
+    present = field_paths(conversations.schema)
+    own = fingerprint(present & _KNOWN)
     if own not in _MAPPINGS:
-        raise ValueError(f"no mapping for a table with the fields {sorted(field_paths(conversations.schema))}")
+        own = next((fingerprint(set(paths)) for paths, _ in LAYOUTS if present.issuperset(paths)), None)
+    if own is None:
+        raise ValueError(f"no mapping for a table with the fields {sorted(present)}")
     if _MAPPINGS[own]:
         turns = conversations.select("conv_id", F.posexplode(F.expr(_MAPPINGS[own])).alias("turn", "said"))
         conversations = turns.select("conv_id", "turn", "said.role", "said.text")
