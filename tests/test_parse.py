@@ -27,6 +27,9 @@ LINES = [
     (13, f'<http://a.example/s> <http://a.example/p> "12"^^<{XSD}long> .'),
     (14, '<http://a.example/s> <http://a.example/p> "unclosed .'),
     (15, '<http://a.example/s> <http://a.example/p> _:x1  .'),
+    (16, '<http://a.example/s> <http://a.example/p> "x" . # a comment\u2028with a line separator'),
+    (17, '<http://a.example/s> <http://a.example/p> "x" .\u2028'),
+    (18, '<http://a.example/s> <http://a.example/p> "x\u2028\x85y" .'),
 ]
 
 
@@ -40,7 +43,7 @@ def test_states(spark):
     skipped = {i for i, r in rows.items() if r.status == "skipped"}
     malformed = {i for i, r in rows.items() if r.status == "malformed"}
     assert skipped == {6, 7}
-    assert malformed == {8, 9, 12, 14}
+    assert malformed == {8, 9, 12, 14, 17}
 
 
 def test_term_keys(spark):
@@ -55,6 +58,7 @@ def test_term_keys(spark):
     assert rows[11].object == '"é\U0001F600\U0001F600"'
     assert rows[13].object == f'"12"^^<{XSD}long>'
     assert rows[15].object == "_:x1" and rows[15].object_kind == "bnode"
+    assert rows[16].object == '"x"' and rows[18].object == '"x\u2028\x85y"'
 
 
 def test_fail_on_malformed(spark):
@@ -77,7 +81,7 @@ def test_every_line_in_exactly_one_state(spark):
 
 def test_text_round_trip(spark, scratch):
     # Made-up texts with every character that needs escaping.
-    texts = ['a "quoted" \\ backslash', "new\nline\r\ttab", "\\n stays", "emoji \U0001F600 é", "# <not an iri>"]
+    texts = ['a "quoted" \\ backslash', "new\nline\r\ttab", "\\n stays", "emoji \U0001F600 é", "# <not an iri>", "\u2028\x85\x0b"]
     triples = spark.createDataFrame(
         [(f"http://a.example/d/{i}", "http://a.example/text", '"' + t + '"', "literal") for i, t in enumerate(texts)],
         "subject string, predicate string, object string, object_kind string",
@@ -88,3 +92,13 @@ def test_text_round_trip(spark, scratch):
     lexical, _, _ = T.key_parts(F.col("object"))
     got = sorted(r[0] for r in back.select(lexical).collect())
     assert got == sorted(texts)
+
+
+def test_terms_with_barred_characters_read_back(spark, scratch):
+    # Made-up IRIs that could only be landed with escapes.
+    keys = ["http://a.example/a b", 'http://a.example/<"{|}^`\\>\n', "http://a.example/é", f'"x"^^<{XSD}a b>']
+    rows = [("http://a.example/s\t", "http://a.example/p p", key, "any") for key in keys]
+    path = os.path.join(scratch, "nt")
+    NT.write_ntriples(spark.createDataFrame(rows, "subject string, predicate string, object string, object_kind string"), path)
+    back = NT.read_ntriples(spark, path, on_error="fail").collect()
+    assert sorted((r.subject, r.predicate, r.object) for r in back) == sorted(r[:3] for r in rows)

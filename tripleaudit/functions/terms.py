@@ -72,14 +72,16 @@ PREDICATE = IRIREF
 OBJECT = rf"(?:{IRIREF}|{BLANK_NODE}|{LITERAL})"
 
 _WS = r"[ \t]*+"
-# One statement per (trimmed) line; a comment may follow the final dot.
-STATEMENT = rf"^{SUBJECT}{_WS}{PREDICATE}{_WS}({OBJECT}){_WS}\.(?:{_WS}#.*)?$"
+# One statement per (trimmed) line; a comment may follow the final dot. Only
+# \n and \r end a line here, so neither `.` nor `$` will do: for them, Unicode
+# separators such as U+2028 end one too.
+STATEMENT = rf"^{SUBJECT}{_WS}{PREDICATE}{_WS}({OBJECT}){_WS}\.(?:{_WS}#[^\n\r]*+)?\z"
 # Anchored prefix giving subject and predicate of a line already known valid.
 STATEMENT_HEAD = rf"^({SUBJECT}){_WS}({PREDICATE})"
 
-SUBJECT_TERM = rf"^{SUBJECT}$"
-PREDICATE_TERM = rf"^{PREDICATE}$"
-OBJECT_TERM = rf"^{OBJECT}$"
+SUBJECT_TERM = rf"^{SUBJECT}\z"
+PREDICATE_TERM = rf"^{PREDICATE}\z"
+OBJECT_TERM = rf"^{OBJECT}\z"
 
 # White space trimmed from both ends of a landed line.
 LINE_SPACE = " \t\r\n\f\u000b"
@@ -255,6 +257,16 @@ def escape_literal_text(text: Column) -> Column:
     return out
 
 
+def escape_iri_text(iri: Column) -> Column:
+    """Escape what N-Triples doesn't allow between angle brackets; most IRIs need nothing."""
+    barred = r'[\x00-\x20<>"{}|^`\\]'
+    escaped = F.transform(
+        F.split(iri, ""),
+        lambda c: F.when(c.rlike(barred), F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(c)), 4, "0"))).otherwise(c),
+    )
+    return F.when(iri.rlike(barred), F.array_join(escaped, "")).otherwise(iri)
+
+
 def key_to_ntriples(key: Column) -> Column:
     """Write a term key back in N-Triples syntax."""
     lexical, lang, datatype = key_parts(key)
@@ -264,10 +276,10 @@ def key_to_ntriples(key: Column) -> Column:
         F.lit('"'),
         F.when(lang.isNotNull(), F.concat(F.lit("@"), lang))
         .when(datatype == XSD_STRING, F.lit(""))
-        .otherwise(F.concat(F.lit("^^<"), datatype, F.lit(">"))),
+        .otherwise(F.concat(F.lit("^^<"), escape_iri_text(datatype), F.lit(">"))),
     )
     return (
         F.when(key.startswith('"'), lit)
         .when(key.startswith("_:"), key)
-        .otherwise(F.concat(F.lit("<"), key, F.lit(">")))
+        .otherwise(F.concat(F.lit("<"), escape_iri_text(key), F.lit(">")))
     )
