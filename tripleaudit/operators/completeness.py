@@ -48,11 +48,12 @@ def merged_flags(flags: DataFrame, properties: str | Iterable[str]) -> DataFrame
     return flags.groupBy("source").agg(F.array(*merged).alias("has"))
 
 
-def completeness_scores(flags: DataFrame) -> DataFrame:
-    """``(source, n_present, n_required, measurement)`` of each row of flags."""
+def completeness_scores(flags: DataFrame, *keep: str) -> DataFrame:
+    """``(source, n_present, n_required, measurement)`` of each row of flags, with the columns of it to ``keep``."""
     n_present, n_required = F.size(F.filter("has", lambda flag: flag)), F.size("has")
     return flags.select(
         "source",
+        *keep,
         n_present.cast("bigint").alias("n_present"),
         n_required.cast("bigint").alias("n_required"),
         (n_present / n_required).alias("measurement"),

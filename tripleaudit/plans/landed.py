@@ -375,6 +375,14 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return L.reconcile(arrivals, counts)
 
 
+def overdue_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of which no whole delivery arrived within a day of the first one."""
+    arrivals = tables.read_table(spark, folder, tables.FILE_ARRIVALS).select("arrival_id", "arrived_at")
+    now = arrivals.agg(F.max("arrived_at")).first()[0]
+    deliveries = delivery_reconciliation(spark, folder).join(arrivals, "arrival_id")
+    return L.judged_files(deliveries, F.lit(now)).filter("overdue").drop("overdue")
+
+
 def latest_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.latest_delivery_lines(tables.nt_lines(spark, folder))
 

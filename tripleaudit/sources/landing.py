@@ -8,10 +8,14 @@ cut-off copy followed by the whole file).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATCH_WINDOW_SECONDS = 10
+#: A file should have arrived whole so long after its first delivery.
+DUE_HOURS = 24
+#: Deliveries that hold all lines, as far as anyone knows.
+WHOLE = ("complete", "long", "undeclared")
 
 
 def delivery_line_counts(lines: DataFrame) -> DataFrame:
@@ -53,6 +57,29 @@ def reconcile(arrivals: DataFrame, line_counts: DataFrame) -> DataFrame:
     return matched.select("arrival_id", "file_name", "declared_lines", "actual_lines", status.alias("status"))
 
 
+def overdue_at(first_arrival: Column) -> Column:
+    """When a file is overdue unless a whole delivery has arrived."""
+    return first_arrival + F.expr(f"INTERVAL {DUE_HOURS} HOURS")
+
+
+def judged_files(deliveries: DataFrame, now: Column) -> DataFrame:
+    """``(file_name, deadline, n_deliveries, completed_at, overdue)`` of every file.
+
+    ``deliveries`` has ``file_name, arrived_at, status``. A file is overdue if its
+    deadline isn't after ``now`` and no whole delivery arrived by then.
+    ``n_deliveries`` counts those that had; ``completed_at`` is when a later one was whole.
+    """
+    first = deliveries.groupBy("file_name").agg(overdue_at(F.min("arrived_at")).alias("deadline"))
+    in_time, whole = F.col("arrived_at") <= F.col("deadline"), F.col("status").isin(*WHOLE)
+    judged = deliveries.join(first, "file_name").groupBy("file_name", "deadline").agg(
+        F.count_if(in_time).alias("n_deliveries"),
+        F.min(F.when(~in_time & whole, F.col("arrived_at"))).alias("completed_at"),
+        F.max(in_time & whole).alias("came"),
+    )
+    overdue = F.coalesce((F.col("deadline") <= now) & ~F.col("came"), F.lit(False))
+    return judged.withColumn("overdue", overdue).drop("came")
+
+
 def latest_delivery_lines(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's latest delivery, all columns unchanged."""
     latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
