@@ -191,11 +191,10 @@ def encoded_documents(docs: DataFrame, definition: str | None = None) -> DataFra
     Columns of those names are replaced.
     """
     both = round_trip(F.col("text"), definition or read_definition())
-    return docs.withColumn("round_trip", both).withColumns({
-        "token_ids": F.col("round_trip.token_ids"),
-        "n_tokens": n_tokens(F.col("round_trip.token_ids")).cast("long"),
-        "decoded": F.col("round_trip.decoded"),
-    }).drop("round_trip")
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    return docs.select(F.struct("*").alias("doc"), both.alias("both")).select(
+        *kept, "both.token_ids", n_tokens(F.col("both.token_ids")).cast("long").alias("n_tokens"), "both.decoded"
+    )
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,8 +169,9 @@ def without_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> Dat
     """The documents less those that the benchmark contaminates, whether or not they have a ``doc_id``."""
     found = _judged(docs, benchmark).filter("contaminated")
     found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
-    own = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key(F.col("text")) == F.col("found_key"))
-    return docs.join(found, own, "left_anti")
+    # Under aliases, columns of any name in the documents stay apart.
+    own = F.col("d.doc_id").eqNullSafe(F.col("f.found_id")) & (text_key(F.col("d.text")) == F.col("f.found_key"))
+    return docs.alias("d").join(found.alias("f"), own, "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

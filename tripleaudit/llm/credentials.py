@@ -50,7 +50,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         kind: [m.span() for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least] if possible[kind] else []
         for kind, (pattern, group, least) in STRONG.items()
     }
-    taken = sorted(s for spans in parts.values() for s in spans)
+    taken = _merged(sorted(s for spans in parts.values() for s in spans))
     for kind, (pattern, _) in WEAK.items():
         spans = (m.span() for m in pattern.finditer(text)) if possible[kind] else ()
         parts[kind] = [s for s in spans if not _overlaps(s, taken)]
@@ -72,9 +72,19 @@ def _possible(text: str) -> dict[str, bool]:
     }
 
 
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with overlapping ones made one, so that the last one before a place also reaches furthest."""
+    merged: list[tuple[int, int]] = []
+    for start, end in spans:
+        if merged and start < merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
+
+
 def _overlaps(span: tuple[int, int], others: list[tuple[int, int]]) -> bool:
     at = bisect_left(others, (span[1],))
-    return any(end > span[0] for _, end in others[max(0, at - len(STRONG)) : at])
+    return at > 0 and others[at - 1][1] > span[0]
 
 
 def _near(span: tuple[int, int], others: list[tuple[int, int]], breaks: list[int]) -> bool:

@@ -142,9 +142,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     # Most documents are alone in their group; only the others are looked up.
     others = checkpointed(judged.filter("NOT stays OR n > 1"))
-    own = F.col("doc_id").eqNullSafe(F.col("own_id")) & (key == F.col("own_key"))
-    repeated = docs.join(others.filter("stays"), own, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(others, own, "left_anti").unionByName(repeated)
+    # Under aliases, columns of any name in the documents stay apart.
+    docs = docs.alias("d")
+    own = F.col("d.doc_id").eqNullSafe(F.col("o.own_id")) & (text_key(F.col("d.text")) == F.col("o.own_key"))
+    repeated = docs.join(others.filter("stays").alias("o"), own, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others.alias("o"), own, "left_anti").unionByName(repeated)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
