@@ -3,118 +3,110 @@
 A match is a *window* of consecutive words of a benchmark item that also stands
 in a document. Of the word k-grams in each window only the one with the least
 hash is kept as a fingerprint. As that choice depends on the window's words
-alone, a shared window has the same fingerprint on both sides: joining them finds
-every shared window, and extending each hit both ways, word by word, leaves no
-false one.
+alone, a shared window has the same fingerprint on both sides: joining the
+hashes finds every document with a shared window. Only those documents are read
+again. Extending each hit both ways, word by word, leaves no false match.
+
+The plan is the same for every benchmark size. Fingerprints are stored as a
+table, so Spark knows their size when it chooses how to join them.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleaudit.llm.wordarrays import bound, covered, gram_hash, gram_hashes, letter_words, starts, text_key, word_count
-from tripleaudit.session import checkpointed
+from tripleaudit.session import checkpoint_dir, checkpointed
 from tripleaudit.sources.tables import read_table
 
 #: Words of a window; an item with fewer words is one window.
 WINDOW_WORDS = 13
 #: Words of a fingerprint, at most.
 GRAM_WORDS = 6
-#: With more telling words than these, no part of a document is passed over.
-TELLING_WORDS = 20_000
-#: A fingerprint table of more rows is not sent to every executor with its words.
-BROADCAST_ROWS = 100_000
-#: So many fingerprints without words are sent, to leave out parts of documents before a shuffle.
-BROADCAST_PRINTS = 5_000_000
 
 
-def fingerprints(words: Column, window: int, gram: int) -> Column:
-    """The different least k-gram hashes of the windows of a word array."""
-    width = window - gram + 1
-    least = lambda hashes: F.transform(starts(F.size(hashes), width), lambda i: F.least(*[F.get(hashes, i + (k - 1)) for k in range(width)]) if width > 1 else F.get(hashes, i - 1))
-    return bound(gram_hashes(words, gram), lambda hashes: F.array_distinct(least(hashes)))
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table below the checkpoint folder."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/fingerprints-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _places(words: Column, gram: int, fingerprint: Column) -> Column:
-    """Where the k-grams with a fingerprint start."""
-    return F.filter(starts(F.size(words), gram), lambda i: gram_hash(words, i, gram) == fingerprint)
+def gram_words(window: int) -> int:
+    """Words of the fingerprints of a window."""
+    return min(window, GRAM_WORDS)
 
 
-def _item_fingerprints(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """``(print, item_id, near, at)``: each fingerprint, the item's words within reach, and its place in them."""
-    reach = window - gram
-    placed = items.select("item_id", "item_words", F.explode(fingerprints(F.col("item_words"), window, gram)).alias("print"))
-    placed = placed.select("item_id", "item_words", "print", F.explode(_places(F.col("item_words"), gram, F.col("print"))).alias("at"))
-    first = F.greatest(F.lit(1), F.col("at") - reach)
-    return placed.select(
-        "print", "item_id", F.slice("item_words", first, F.col("at") + gram + reach - first).alias("near"), (F.col("at") - first + 1).alias("at")
-    ).distinct()
+def fingerprints(words: Column, windows: list[int]) -> Column:
+    """The different least k-gram hashes of the windows of a word array, for windows of every given length."""
 
+    def least(hashes: Column, width: int) -> Column:
+        each = [lambda i, k=k: F.get(hashes, i + (k - 1)) for k in range(width)]
+        return F.transform(starts(F.size(hashes), width), lambda i: F.least(*[at(i) for at in each]) if width > 1 else each[0](i))
 
-def _telling_words(items: DataFrame, window: int) -> list[str]:
-    """The longest word of each window; empty if there are too many to hand to every task."""
-    longest = lambda words: F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
-    words = F.transform(starts(F.size("item_words"), window), lambda i: longest(F.slice("item_words", i, window)))
-    found = items.select(F.explode(words).alias("word")).distinct().limit(TELLING_WORDS + 1).collect()
-    return [row[0] for row in found] if len(found) <= TELLING_WORDS else []
+    def of_gram(gram: int) -> Column:
+        widths = [n - gram + 1 for n in windows if gram_words(n) == gram]
+        return bound(gram_hashes(words, gram), lambda hashes: F.concat(*[least(hashes, width) for width in widths]))
 
+    return F.array_distinct(F.concat(*[of_gram(gram) for gram in sorted({gram_words(n) for n in windows})]))
 
-def _neighbourhoods(docs: DataFrame, telling: list[str], window: int) -> DataFrame:
-    """``(doc_id, text_key, before, words)``: the parts of documents that can hold a window, and how many words precede them.
 
-    A part starts at every ``window``-th word and has at most ``2 * window - 1`` words, so each
-    window lies in one, and no row grows with its document. A shared window has its telling
-    word in it; if these are given, parts without any are left out.
+def _places(words: Column, gram: int, wanted: Column) -> Column:
+    """Where the k-grams start whose hash is wanted: structs of ``print``, ``before`` (words left out), ``at`` and ``near``.
+
+    ``near`` has the words within reach of any window that holds the k-gram, and ``at`` its place in them.
     """
-    length = 2 * window - 1
-    worded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), letter_words(F.col("text")).alias("words"))
-    part = lambda before: F.slice("words", before + 1, length)
-    before = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window), F.lit(window))
-    if telling:
-        told = lambda known: F.filter(before, lambda i: F.arrays_overlap(part(i), known))
-        before = bound(F.array_intersect("words", F.lit(telling)), lambda known: F.when(F.size(known) > 0, told(known)))
-    parts = F.transform(before, lambda i: F.struct(i.alias("before"), part(i).alias("words")))
-    return worded.select("doc_id", "text_key", F.inline(parts))
-
-
-def shared_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    reach = WINDOW_WORDS - gram
+    found = F.filter(starts(F.size(words), gram), lambda i: F.array_contains(wanted, gram_hash(words, i, gram)))
+    before = lambda i: F.greatest(F.lit(0), i - 1 - reach)
+    return F.transform(found, lambda i: F.struct(
+        gram_hash(words, i, gram).alias("print"), before(i).alias("before"), (i - before(i)).alias("at"),
+        F.slice(words, before(i) + 1, i - before(i) + gram - 1 + reach).alias("near"),
+    ))
+
+
+def _item_fingerprints(items: DataFrame, window: int) -> DataFrame:
+    """``(print, item_id, n, own_at, own_near)``: each fingerprint of items with windows of ``window`` words, and its surroundings."""
+    words = F.col("item_words")
+    placed = items.select("item_id", F.inline(_places(words, gram_words(window), fingerprints(words, [window]))))
+    return placed.select(
+        "print", "item_id", F.lit(window).alias("n"), F.col("at").alias("own_at"), F.col("near").alias("own_near")
+    ).distinct()
+
+
+def shared_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, text_key, item_id, first, last)``: word positions in documents of the items' windows, from 1.
 
-    ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``item_words``.
+    ``docs`` has ``doc_id`` and ``text``; ``items`` has ``item_id``, ``item_words`` and ``n``, the words of its windows.
     """
-    prints = checkpointed(_item_fingerprints(items, window, gram))
-    n_prints = prints.count()
-    parts = _neighbourhoods(docs, _telling_words(items, window), window)
-    marked = parts.select("doc_id", "text_key", "before", "words", F.explode(fingerprints(F.col("words"), window, gram)).alias("print"))
-    if n_prints <= BROADCAST_ROWS:
-        prints = F.broadcast(prints)
-    elif n_prints <= BROADCAST_PRINTS:
-        known = prints.select(F.col("print").alias("known")).distinct()
-        marked = marked.join(F.broadcast(known), F.col("print") == F.col("known"), "left_semi")
-    words, near, at = F.col("words"), F.col("near"), F.col("at")
+    lengths = sorted(row[0] for row in items.select("n").distinct().collect()) or [WINDOW_WORDS]
+    prints = _stored(reduce(DataFrame.unionByName, (_item_fingerprints(items.filter(F.col("n") == n), n) for n in lengths)))
+    known = _stored(prints.select("print").distinct())
+    key = text_key(F.col("text")).alias("text_key")
+    marked = docs.select("doc_id", key, F.explode(bound(letter_words(F.col("text")), lambda words: fingerprints(words, lengths))).alias("print"))
+    met = marked.join(known, "print").groupBy(F.col("doc_id").alias("met_id"), F.col("text_key").alias("met_key"))
+    met = _stored(met.agg(F.collect_set("print").alias("prints")))
+
+    own = F.col("doc_id").eqNullSafe(F.col("met_id")) & (F.col("text_key") == F.col("met_key"))
+    again = docs.select("doc_id", key, "text").join(met, own).select("doc_id", "text_key", "prints", letter_words(F.col("text")).alias("words"))
+    grams = sorted({gram_words(n) for n in lengths})
+    near = again.select("doc_id", "text_key", F.inline(F.concat(*[_places(F.col("words"), gram, F.col("prints")) for gram in grams])))
     # Each shift puts the fingerprint elsewhere in a window; its words must agree from end to end.
-    shifts = F.sequence(F.lit(0), F.lit(window - gram))
-    fits = lambda place, shift: (
-        (place > shift) & (at > shift) & (place - shift + window - 1 <= F.size(words)) & (at - shift + window - 1 <= F.size(near))
+    n, at, own_at = F.col("n"), F.col("at"), F.col("own_at")
+    part = lambda words, place: F.when((place > 0) & (place + n - 1 <= F.size(words)), F.slice(words, F.greatest(F.lit(1), place), n))
+    shifts = F.filter(
+        F.sequence(F.lit(0), n - F.least(n, F.lit(GRAM_WORDS))), lambda k: part(F.col("near"), at - k) == part(F.col("own_near"), own_at - k)
     )
-    same = lambda place, shift: F.when(
-        fits(place, shift), F.slice(words, place - shift, window) == F.slice(near, at - shift, window)
-    ).otherwise(False)
-    extended = F.flatten(
-        F.transform(
-            _places(words, gram, F.col("print")),
-            lambda place: F.transform(F.filter(shifts, lambda shift: same(place, shift)), lambda shift: place - shift),
-        )
-    )
-    hits = marked.join(prints, "print").select("doc_id", "text_key", "item_id", "before", F.explode(extended).alias("first"))
-    first = F.col("before") + F.col("first")
-    return hits.select("doc_id", "text_key", "item_id", first.alias("first"), (first + window - 1).alias("last"))
+    hits = near.join(prints, "print").select("doc_id", "text_key", "item_id", "before", "at", "n", F.explode(shifts).alias("shift"))
+    first = F.col("before") + at - F.col("shift")
+    return hits.select("doc_id", "text_key", "item_id", first.alias("first"), (first + n - 1).alias("last"))
 
 
-def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, text_key, n_hit, items)`` of every document that holds a window of a benchmark item.
 
     ``n_hit`` counts the document's words inside such windows, ``items`` lists the
@@ -123,14 +115,9 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     word match nothing. Each text is judged by itself, also if its ``doc_id`` is null or
     that of another; rows that repeat both share one result.
     """
-    items = checkpointed(benchmark.select("item_id", letter_words(F.col("text")).alias("item_words")).filter("size(item_words) > 0"))
-    size = F.least(F.size("item_words"), F.lit(window))
-    # Items shorter than a window are windows of their own length, so there are at most ``window`` lengths.
-    lengths = sorted(row[0] for row in items.select(size).distinct().collect()) or [window]
-    hits = reduce(
-        DataFrame.unionByName,
-        (shared_windows(docs, items.filter(size == n), n, min(n, GRAM_WORDS)) for n in lengths),
-    )
+    items = benchmark.select("item_id", letter_words(F.col("text")).alias("item_words")).filter("size(item_words) > 0")
+    items = checkpointed(items.withColumn("n", F.least(F.size("item_words"), F.lit(WINDOW_WORDS))))
+    hits = shared_windows(docs, items)
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     return (
         hits.groupBy("doc_id", "text_key")
