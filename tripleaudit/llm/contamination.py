@@ -91,8 +91,11 @@ def shared_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     met = marked.join(known, "print").groupBy(F.col("doc_id").alias("met_id"), F.col("text_key").alias("met_key"))
     met = _stored(met.agg(F.collect_set("print").alias("prints")))
 
+    # A table of eight bytes a document picks the texts to read again, so that only these move to their fingerprints.
+    short = _stored(met.select(F.xxhash64("met_id", "met_key").alias("short_key")))
+    picked = docs.select("doc_id", key, "text").join(short, F.xxhash64("doc_id", "text_key") == F.col("short_key"), "left_semi")
     own = F.col("doc_id").eqNullSafe(F.col("met_id")) & (F.col("text_key") == F.col("met_key"))
-    again = docs.select("doc_id", key, "text").join(met, own).select("doc_id", "text_key", "prints", letter_words(F.col("text")).alias("words"))
+    again = picked.join(met, own).select("doc_id", "text_key", "prints", letter_words(F.col("text")).alias("words"))
     grams = sorted({gram_words(n) for n in lengths})
     near = again.select("doc_id", "text_key", F.inline(F.concat(*[_places(F.col("words"), gram, F.col("prints")) for gram in grams])))
     # Each shift puts the fingerprint elsewhere in a window; its words must agree from end to end.
