@@ -20,29 +20,38 @@ from tripleaudit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score is below the threshold; each row is judged by its own text.
+
+    A null or empty text has the score of no evidence. Labels without an id or a value teach nothing.
+    """
     return toxicity.without_toxic_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
+    """One document of each near-duplicate group, that with the smallest id; a null id comes last.
+
+    Repeated rows leave one. Texts that are null or without words form one group.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that do not give benchmark items away."""
+    """Documents that do not give benchmark items away; rows with a null or repeated id are judged by their own texts.
+
+    Texts that are null or without words stay.
+    """
     return contamination.without_contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced in their texts and ``n_chars`` counted anew."""
+    """All documents, with secrets replaced in their texts and ``n_chars`` counted anew; a null text stays null."""
     kind = docs.schema["n_chars"].dataType
     clean = docs.withColumn("text", credentials.redacted(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
+    """Token ids of every document, and whether they decode to its text again; a null text has no tokens."""
     encoded = bpe.encoded_documents(docs)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", restored.alias("restored"))
