@@ -11,17 +11,21 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, limit: int) -> DataFrame:
-    """``(text, label)`` of at most ``limit`` labelled documents outside the held-out fold, in one partition.
+def sampled_labels(labels: DataFrame, label: str, held_out: Column, limit: int) -> DataFrame:
+    """``(doc_id, label)`` of at most ``limit`` documents outside the held-out fold.
 
-    The rows are the first in the order of a hash of their id: a random sample that
-    is the same in each run. ``limit`` bounds what the one training task reads; the
-    list of chosen ids has as many rows at most and is therefore broadcast.
+    The first in the order of a hash of their id: a random sample that is the same in
+    each run. Rows without an id or a label are left out, and repeated ids count once.
     """
-    chosen = (
-        labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
-        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "text").select("text", "label")
+    known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
+    return known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+
+
+def training_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``(doc_id, text, label)`` of the ``chosen`` labels in one partition, shuffled alike in each run.
+
+    ``chosen`` comes from ``sampled_labels``, whose limit bounds what is broadcast and
+    what the one training task reads. Of texts with the same id, one is taken.
+    """
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "label").select("doc_id", "text", "label")

@@ -5,6 +5,10 @@ texts known to be good, texts of unknown quality, and an estimate of how many of
 the latter are good. It minimises the non-negative unbiased risk (Kiryo et al.,
 NeurIPS 2017): the loss of calling unlabelled texts bad, less the share of it
 that falls on good ones, is the loss on bad texts and cannot go below zero.
+
+How many unlabelled texts are good is read off the scores of a first model (best bin
+estimation, Garg et al., NeurIPS 2021): above a cut that hardly any bad text passes,
+unlabelled texts are as much rarer than trusted ones as good texts are among them.
 """
 
 from __future__ import annotations
@@ -18,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleaudit.llm import wordscan as W
-from tripleaudit.llm.labelled import fold, training_rows
+from tripleaudit.llm.labelled import fold, sampled_labels, training_rows
 from tripleaudit.sources.tables import read_table
 
-#: Labelled texts used for training, at most.
+#: Trusted texts used for training, and unlabelled ones, at most.
 TRAINING_TEXTS = 20_000
 STEPS = 1_500
 THRESHOLD = 0.3
+#: Chance that the bounds on the share of good texts do not hold.
+CHANCE = 0.1
 
 
 def _bytes_of(characters: bytes) -> np.ndarray:
@@ -88,19 +94,19 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -35, 35)))
 
 
-def fit(signals: np.ndarray, trusted: np.ndarray, prior: float, steps: int = STEPS) -> QualityModel:
-    """Minimise the non-negative risk with the ``trusted`` rows as positives and all rows as unlabelled.
+def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = STEPS) -> QualityModel:
+    """Minimise the non-negative risk over the signals of ``trusted`` good texts and of ``unlabelled`` ones.
 
     ``prior`` is the estimated share of good texts among the unlabelled ones. With
-    no trusted row, every text scores ``prior``.
+    no trusted or no unlabelled text, every text scores ``prior``.
     """
-    x = _expanded(signals)
+    width = 2 * len(SIGNALS)
+    w, bias = np.zeros(width), float(np.log(prior / (1 - prior)))
+    if not len(trusted) or not len(unlabelled):
+        return QualityModel(np.zeros(width), np.ones(width), w, bias)
+    x = _expanded(unlabelled)
     centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = np.clip((x - centre) / scale, -10, 10)
-    good = x[trusted]
-    w, bias = np.zeros(x.shape[1]), float(np.log(prior / (1 - prior)))
-    if not len(good):
-        return QualityModel(centre, scale, w, bias)
+    x, good = (np.clip((_expanded(rows) - centre) / scale, -10, 10) for rows in (unlabelled, trusted))
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     probability = lambda rows: 1 / (1 + np.exp(-np.clip(rows @ w + bias, -35, 35)))
     slope = lambda rows, residual: np.append(residual @ rows, residual.sum()) / len(rows)
@@ -118,6 +124,36 @@ def fit(signals: np.ndarray, trusted: np.ndarray, prior: float, steps: int = STE
     return QualityModel(centre, scale, w, float(bias))
 
 
+def best_bin_share(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from the scores of both.
+
+    At each cut, the share of unlabelled scores from it on over that of trusted ones is
+    no less than the wanted share, but for chance. The cut with the least upper bound counts.
+    """
+    cuts = np.unique(trusted)
+    above = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
+    chance = sum(np.sqrt(np.log(4 / CHANCE) / (2 * len(scores))) for scores in (trusted, unlabelled))
+    best = np.argmin((above(unlabelled) + chance) / above(trusted))
+    return above(unlabelled)[best] / above(trusted)[best]
+
+
+def estimated_prior(trusted: np.ndarray, unlabelled: np.ndarray, halves: tuple[np.ndarray, np.ndarray]) -> float:
+    """The share of good texts among the unlabelled ones, without any text known to be bad.
+
+    ``halves`` flags the rows of either table that belong to the first half of the
+    documents. A model of each half, which takes even odds, scores the other half. Without
+    rows in each half there is no evidence, and the odds are even.
+    """
+    shares = []
+    for own in (halves, tuple(~half for half in halves)):
+        parts = trusted[own[0]], unlabelled[own[1]], trusted[~own[0]], unlabelled[~own[1]]
+        if not all(map(len, parts)):
+            return 0.5
+        model = fit(parts[0], parts[1], 0.5)
+        shares.append(best_bin_share(model.scores(parts[2]), model.scores(parts[3])))
+    return float(np.clip(np.mean(shares), 0.01, 0.99))
+
+
 def signals(text: Column) -> Column:
     """The ``SIGNALS`` of each text as an array; a null text has those of an empty one."""
 
@@ -132,19 +168,20 @@ def signals(text: Column) -> Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from labelled documents that are not held out: the good ones as trusted, all as unlabelled.
+    """Learn from texts labelled good and from unlabelled ones, none of them held out.
 
-    The class prior is the share of good ones among them, drawn half a text towards even odds.
+    Labels of bad texts are not used. The unlabelled texts are a sample of all documents.
     """
-    rows = training_rows(docs, labels, "quality", is_held_out(F.col("doc_id")), TRAINING_TEXTS)
-    found = rows.select(signals(F.col("text")).alias("signals"), "label").toArrow()
-    trusted = found["label"].to_numpy() == 1
+    held_out = is_held_out(F.col("doc_id"))
+    good = sampled_labels(labels.filter("quality = 1"), "quality", held_out, TRAINING_TEXTS)
+    unlabelled = sampled_labels(docs.select("doc_id", F.lit(0).alias("unknown")), "unknown", held_out, TRAINING_TEXTS)
+    first_half = F.xxhash64("doc_id", F.lit(2)) % 2 == 0
+    rows = training_rows(docs, good.unionByName(unlabelled))
+    found = rows.select(signals(F.col("text")).alias("signals"), "label", first_half.alias("first_half")).toArrow()
     measured = found["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
-    prior = (trusted.sum() + 0.5) / (len(trusted) + 1)
-    if not len(trusted):
-        measured = np.zeros((1, len(SIGNALS)))
-        trusted = np.zeros(1, dtype=bool)
-    return fit(measured, trusted, prior)
+    trusted, half = found["label"].to_numpy() == 1, found["first_half"].to_numpy()
+    prior = estimated_prior(measured[trusted], measured[~trusted], (half[trusted], half[~trusted]))
+    return fit(measured[trusted], measured[~trusted], prior)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -165,7 +202,11 @@ def score(text: Column, model: QualityModel) -> Column:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score and verdict of every document, and whether its label was held out."""
+    """Quality score and verdict of every document, and whether its label was held out.
+
+    One row per row of ``documents``, each judged by its own text, also if its ``doc_id``
+    is repeated or null; a null id is not held out, and its text is not learnt from.
+    """
     docs = read_table(spark, folder, "documents")
     model = quality_model(docs, read_table(spark, folder, "labels"))
     return docs.select(

@@ -2,8 +2,9 @@
 
 Features are the words of a text, its word pairs and its pairs with one word
 skipped, hashed to a fixed number of weights; each counts once per text. The
-per-coordinate rates let rare words learn fast, and the L1 term leaves most
-weights at exactly zero, so what the scoring tasks receive is a short list.
+beginnings of words count too: inflected languages and compounds spell one insult
+in many ways. The per-coordinate rates let rare words learn fast, and the L1 term
+leaves most weights at exactly zero, so what the scoring tasks receive is a short list.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleaudit.llm import wordscan as W
-from tripleaudit.llm.labelled import fold, training_rows
+from tripleaudit.llm.labelled import fold, sampled_labels, training_rows
 from tripleaudit.sources.tables import read_table
 
 #: Labelled texts used for training, at most.
@@ -25,13 +26,15 @@ TRAINING_TEXTS = 20_000
 HASH_BITS = 20
 EPOCHS = 3
 THRESHOLD = 0.3
+#: Lengths in bytes of the word beginnings that are features of their own.
+BEGINNINGS = (4, 6, 8)
 
 #: ASCII letters and digits and all bytes of other characters belong to words.
 WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(128)] + [True] * 128)
 
 
 def text_features(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    """``(document, feature)`` of each word, word pair and pair with a word between, repeats included."""
+    """``(document, feature)`` of each word, its beginnings, word pair and pair with a word between, repeats included."""
     hashes = W.hash_words(words)
     docs, found = [words.doc], [hashes]
     for gap, salt in ((1, 0x51ED2701), (2, 0x2545F491)):
@@ -39,6 +42,9 @@ def text_features(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
         inside = words.doc[:-gap] == words.doc[gap:]
         docs.append(words.doc[:-gap][inside])
         found.append(pair[inside])
+    for length in BEGINNINGS:
+        docs.append(words.doc)
+        found.append(W.mix(W.hash_words(words, length) + np.uint64(length)))
     return np.concatenate(docs), (np.concatenate(found) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
@@ -119,7 +125,8 @@ def score(text: Column, model: tuple[np.ndarray, np.ndarray, float]) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights learnt from the labelled documents that are not held out for testing."""
-    return train(training_rows(docs, labels, "toxic", is_held_out(F.col("doc_id")), TRAINING_TEXTS))
+    chosen = sampled_labels(labels, "toxic", is_held_out(F.col("doc_id")), TRAINING_TEXTS)
+    return train(training_rows(docs, chosen).select("text", "label"))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -128,7 +135,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score and verdict of every document, and whether its label was held out."""
+    """Toxicity score and verdict of every document, and whether its label was held out.
+
+    One row per row of ``documents``, each judged by its own text, also if its ``doc_id``
+    is repeated or null; a null id is not held out, and its label teaches nothing.
+    """
     docs = read_table(spark, folder, "documents")
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
     return docs.select(

@@ -120,9 +120,10 @@ def hash_runs(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(_BASE, n + 1)[end])
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    return hash_runs(_BYTE_CODES[words.data], words.start, words.end)
+def hash_words(words: Words, length: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, or of its first ``length`` ones."""
+    end = words.end if length is None else np.minimum(words.end, words.start + length)
+    return hash_runs(_BYTE_CODES[words.data], words.start, end)
 
 
 def hash_grams(hashes: np.ndarray, n: int) -> np.ndarray:
