@@ -1,21 +1,25 @@
-"""License phrases and notices in texts by diagonal voting, in Spark's own functions throughout.
+"""License phrases, notices and whole license texts in documents by diagonal voting, in Spark's own functions throughout.
 
 Each word pair of a document that also stands in a template votes for the
 diagonal on which the two align: its place in the document less its place in the
-template. A phrase is found where one diagonal has every vote. A notice may have
-words changed, added or left out, which moves the rest to a diagonal near by; the
-votes of such neighbours are added up before the notice's share is judged.
+template. A phrase is found where one diagonal has every vote. A notice or text may
+have words changed, added or left out, which moves the rest to a diagonal near by;
+such neighbours are merged. The merged span is then verified: its words are aligned
+with the template's by edit distance, one letter standing for each different word.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripleaudit.llm.wordarrays import gram_hashes, letter_words, text_key, word_count
+from tripleaudit.llm.license_texts import TEXTS
+from tripleaudit.llm.wordarrays import BETWEEN_LETTERS, bound, gram_hashes, letter_words, text_key, word_count
+from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
 
 #: Phrases that name a license, found word for word.
@@ -36,38 +40,46 @@ NOTICES = {
 }
 #: Diagonals at most so far apart belong to one alignment.
 NEIGHBOURS = 2
-#: Share of a notice's word pairs that an alignment needs.
+#: Share of a notice's or text's word pairs that must have voted, and of its words that must align.
 NOTICE_SHARE = 0.7
+#: Votes of a diagonal, as a share of the template's word pairs, below which they are chance.
+CHANCE_SHARE = 0.03
+#: Stands for words that no vote confirms.
+UNKNOWN = "-"
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``(template, label, pairs, is_phrase, at, one, two, telling)``: each word pair of each template, about a hundred.
+    """One row for each word pair of each template, under a thousand.
 
-    The longest pairs are telling: so many that a find, which may lack a few pairs, has one of them.
+    ``letters`` spells the template with one letter for each different word; ``letter``
+    and ``next_letter`` are those of the pair. The longest pairs are ``telling``: so many
+    that a find, which may lack a few pairs, has one of them.
     """
+    texts = [(" ".join(re.split(BETWEEN_LETTERS, text.lower())).strip(), label) for label, text in TEXTS.items()]
     rows = []
-    for i, (text, label) in enumerate({**PHRASES, **NOTICES}.items()):
+    for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items(), *texts]):
         words = text.split()
+        letter = {word: chr(0x4E00 + k) for k, word in enumerate(dict.fromkeys(words))}
+        spelt = "".join(letter[word] for word in words)
         pairs = list(zip(words, words[1:]))
         missing = 0 if text in PHRASES else len(pairs) - math.ceil(NOTICE_SHARE * len(pairs))
         telling = sorted(pairs, key=lambda pair: -len("".join(pair)))[: missing + 1]
-        rows += [(i, label, len(pairs), text in PHRASES, at, *pair, pair in telling) for at, pair in enumerate(pairs)]
+        rows += [
+            (i, label, len(pairs), text in PHRASES, spelt, at, *pair, letter[pair[0]], letter[pair[1]], pair in telling)
+            for at, pair in enumerate(pairs)
+        ]
     return spark.createDataFrame(
-        rows, "template int, label string, pairs int, is_phrase boolean, at int, one string, two string, telling boolean"
+        rows,
+        "template int, label string, pairs int, is_phrase boolean, letters string, at int, one string, two string, "
+        "letter string, next_letter string, telling boolean",
     )
 
 
-def license_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, label, is_phrase, first, last, share)``: phrases and notices found, by word places from 0.
-
-    ``share`` is the part of the template's word pairs that agree: 1 for phrases.
-    Each text is searched by itself, also if its ``doc_id`` is null or that of another;
-    rows that repeat both give their finds once.
-    """
-    spark = docs.sparkSession
-    templates = _templates(spark).withColumn("pair", F.xxhash64("one", "two"))
-    telling = F.when(F.length("one") > F.length("two"), F.col("one")).otherwise(F.col("two"))
-    telling = [row[0] for row in templates.filter("telling").select(telling).distinct().collect()]
+def _diagonals(docs: DataFrame) -> DataFrame:
+    """The votes of each text for each template, by diagonal: which pairs ``seen``, where, and the words they confirm."""
+    templates = _templates(docs.sparkSession).withColumn("pair", F.xxhash64("one", "two"))
+    longer = F.when(F.length("one") > F.length("two"), F.col("one")).otherwise(F.col("two"))
+    telling = [row[0] for row in templates.filter("telling").select(longer).distinct().collect()]
     worded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), letter_words(F.col("text")).alias("words"))
     # A find has at least one telling pair; a document without the longer word of any has no votes worth joining.
     voting = F.when(F.arrays_overlap("words", F.lit(telling)), gram_hashes(F.col("words"), 2))
@@ -76,27 +88,52 @@ def license_spans(docs: DataFrame) -> DataFrame:
         .join(F.broadcast(templates), "pair")
         .filter((F.get("words", F.col("place")) == F.col("one")) & (F.get("words", F.col("place") + 1) == F.col("two")))
     )
-    diagonals = votes.groupBy("doc_id", "text_key", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.first("label").alias("label"), F.first("pairs").alias("pairs"), F.first("is_phrase").alias("is_phrase"),
-        # A repeated row votes again for the same pairs.
-        F.count_distinct("at").alias("n"), F.min("place").alias("first"), (F.max("place") + 1).alias("last"),
+    confirmed = F.when(~F.col("is_phrase"), F.struct("place", "letter", "next_letter"))
+    template = ["template", "label", "pairs", "is_phrase", "letters"]
+    # A repeated row votes again for the same pairs: sets count them once.
+    return votes.groupBy("doc_id", "text_key", *template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("seen"), F.min("place").alias("first"), (F.max("place") + 1).alias("last"),
+        F.collect_set(confirmed).alias("confirmed"),
+    )
+
+
+def _aligned_share(letters: Column, confirmed: Column, first: Column, last: Column) -> Column:
+    """The share of a template's words that agree with the document's words from ``first`` to ``last``, in order."""
+    entry = lambda place, letter: F.struct(place.alias("place"), letter.alias("letter"))
+    known = F.array_distinct(
+        F.flatten(F.transform(confirmed, lambda v: F.array(entry(v.place, v.letter), entry(v.place + 1, v.next_letter))))
     )
-    phrases = diagonals.filter("is_phrase AND n = pairs")
+    spelt = lambda words: F.array_join(F.transform(F.sequence(first, last), lambda i: F.coalesce(words[i], F.lit(UNKNOWN))), "")
+    return 1 - F.levenshtein(letters, bound(F.map_from_entries(known), spelt)) / F.length(letters)
+
+
+def license_spans(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, label, is_phrase, first, last, share)``: what was found, by word places from 0.
+
+    ``share`` is the part of the template's words that agree: 1 for phrases.
+    Each text is searched by itself, also if its ``doc_id`` is null or that of another;
+    rows that repeat both give their finds once. The votes are written once and read for both kinds of finds.
+    """
+    diagonals = checkpointed(_diagonals(docs))
+    n = F.size("seen")
+    phrases = diagonals.filter(F.col("is_phrase") & (n == F.col("pairs"))).withColumn("share", F.lit(1.0))
     order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS, F.lit(True))
     merged = (
-        diagonals.filter("NOT is_phrase")
+        diagonals.filter(~F.col("is_phrase") & (n >= CHANCE_SHARE * F.col("pairs")))
         .withColumn("apart", apart.cast("int"))
         .withColumn("alignment", F.sum("apart").over(order))
-        .groupBy("doc_id", "text_key", "template", "alignment")
+        .groupBy("doc_id", "text_key", "template", "label", "pairs", "is_phrase", "letters", "alignment")
         .agg(
-            F.first("label").alias("label"), F.first("pairs").alias("pairs"), F.first("is_phrase").alias("is_phrase"),
-            F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("n"), F.min("first").alias("first"),
+            F.max("last").alias("last"), F.flatten(F.collect_list("confirmed")).alias("confirmed"),
         )
         # Votes from all over a long alignment are no notice: the span must be about as long as the template.
         .filter((F.col("n") >= NOTICE_SHARE * F.col("pairs")) & (F.col("last") - F.col("first") <= 1.5 * F.col("pairs") + 1))
+        .withColumn("share", _aligned_share(*map(F.col, ("letters", "confirmed", "first", "last"))))
+        .filter(F.col("share") >= NOTICE_SHARE)
     )
-    columns = ["doc_id", "text_key", "label", "is_phrase", "first", "last", F.least(F.lit(1.0), F.col("n") / F.col("pairs")).alias("share")]
+    columns = ["doc_id", "text_key", "label", "is_phrase", "first", "last", "share"]
     return phrases.select(columns).unionByName(merged.select(columns))
 
 
