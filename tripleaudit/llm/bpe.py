@@ -26,8 +26,13 @@ from pyspark.sql import functions as F
 from tripleaudit.llm.wordscan import freed
 from tripleaudit.sources.tables import read_table
 
-#: Distinct fragments a worker remembers before it starts afresh.
-REMEMBERED_FRAGMENTS = 100_000
+#: Memory for fragments, in bytes, beyond which a worker starts afresh.
+REMEMBERED_BYTES = 16 << 20
+#: Longer fragments, such as whole texts without spaces, hardly recur and are not remembered.
+LONGEST_REMEMBERED = 256
+
+#: What Python needs for an entry besides its bytes, about.
+_ENTRY_BYTES = 150
 
 _SPACE = (9, 10, 11, 12, 13, 32)
 
@@ -70,6 +75,7 @@ class ForcedBoundaryCodec:
         for token, i in self.added.items():
             self.pieces[i] = token.encode()
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     def fragments(self, text: bytes) -> list[bytes]:
         """The text cut at every forced boundary that is also safe for the tokenizer's word pattern."""
@@ -83,14 +89,19 @@ class ForcedBoundaryCodec:
         cut = self.fragments(text)
         known = self.known
         new = [f for f in dict.fromkeys(cut) if f not in known]
-        if new:
-            if len(known) > REMEMBERED_FRAGMENTS:
-                known.clear()
-                new = list(dict.fromkeys(cut))
-            found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-            for fragment, encoding in zip(new, found):
-                known[fragment] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return b"".join([known[f] for f in cut])
+        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False) if new else []
+        for fragment, encoding in zip(new, found):
+            known[fragment] = np.array(encoding.ids, dtype="<u4").tobytes()
+        ids = b"".join([known[f] for f in cut])
+        for fragment in new:
+            if len(fragment) > LONGEST_REMEMBERED:
+                del known[fragment]
+            else:
+                self.known_bytes += len(fragment) + len(known[fragment]) + _ENTRY_BYTES
+        if self.known_bytes > REMEMBERED_BYTES:
+            known.clear()
+            self.known_bytes = 0
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text; the strings of added tokens get those tokens' ids."""
