@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripleaudit.llm.license_texts import TEXTS
-from tripleaudit.llm.wordarrays import BETWEEN_LETTERS, bound, gram_hashes, letter_words, text_key, word_count
+from tripleaudit.llm.wordarrays import BETWEEN_LETTERS, bound, gram_hash, letter_words, starts, text_key, word_count
 from tripleaudit.session import checkpointed
 from tripleaudit.sources.tables import read_table
 
@@ -82,11 +82,16 @@ def _diagonals(docs: DataFrame) -> DataFrame:
     telling = [row[0] for row in templates.filter("telling").select(longer).distinct().collect()]
     worded = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), letter_words(F.col("text")).alias("words"))
     # A find has at least one telling pair; a document without the longer word of any has no votes worth joining.
-    voting = F.when(F.arrays_overlap("words", F.lit(telling)), gram_hashes(F.col("words"), 2))
+    # Each vote carries its own two words: the whole array would be copied into every row.
+    pair = lambda i: F.struct(
+        gram_hash(F.col("words"), i, 2).alias("pair"), F.get("words", i - 1).alias("word"), F.get("words", i).alias("next_word")
+    )
+    voting = F.when(F.arrays_overlap("words", F.lit(telling)), F.transform(starts(F.size("words"), 2), pair))
     votes = (
-        worded.select("doc_id", "text_key", "words", F.posexplode(voting).alias("place", "pair"))
+        worded.select("doc_id", "text_key", F.posexplode(voting).alias("place", "vote"))
+        .select("doc_id", "text_key", "place", "vote.*")
         .join(F.broadcast(templates), "pair")
-        .filter((F.get("words", F.col("place")) == F.col("one")) & (F.get("words", F.col("place") + 1) == F.col("two")))
+        .filter((F.col("word") == F.col("one")) & (F.col("next_word") == F.col("two")))
     )
     confirmed = F.when(~F.col("is_phrase"), F.struct("place", "letter", "next_letter"))
     template = ["template", "label", "pairs", "is_phrase", "letters"]
