@@ -55,6 +55,28 @@ def test_interlinking_scores(spark):
         assert 0.0 <= r.measurement <= 1.0
 
 
+def popular_author(spark, n):
+    """``n`` posts of one author with ``n`` names, who also shares a name with another author that the last post mentions."""
+    posts = spark.range(n).selectExpr("concat('post', id) AS src", "'by' AS predicate", "'author' AS dst", "'iri' AS dst_kind")
+    names = spark.range(n).selectExpr("'author' AS src", "'name' AS predicate", "concat('\"', id, '\"') AS dst", "'literal' AS dst_kind")
+    more = [(f"post{n - 1}", "mentions", "other", "iri"), ("other", "name", '"0"', "literal"), ("other", "name", '"new"', "literal"), ("other", "likes", "author", "iri")]
+    return posts.unionByName(names).unionByName(edges_df(spark, more))
+
+
+def test_interlinking_sizes_equal_the_listed_levels(spark):
+    for edges in (edges_df(spark), popular_author(spark, 20)):
+        listed = X.expand_levels(edges, 4).groupBy("source", "level").agg(F.count_if(F.col("kind") == "iri"), F.count("*"))
+        got = X.interlinking(edges, 4).select("source", "level", "n_iri", "n_total")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, listed.collect()))
+
+
+def test_interlinking_of_a_popular_author_lists_no_pairs(spark):
+    """Every one of 50,000 posts reaches 50,000 names: too many pairs to list."""
+    n = 50_000
+    second = X.interlinking(popular_author(spark, n), 2).filter("level = 2").groupBy("n_iri", "n_total").count()
+    assert {tuple(r) for r in second.collect()} == {(0, n, n), (1, n + 2, 1)}
+
+
 def test_schema_completeness(spark):
     rows = {r.source: r for r in C.schema_completeness(edges_df(spark), " p , q ,p,,").collect()}
     has = {}
