@@ -43,6 +43,15 @@ def test_reachable_counts(spark):
     assert got == want
 
 
+def test_reachable_counts_of_a_popular_node_list_no_pairs(spark):
+    """Every one of 50,000 nodes reaches 50,000 literals: too many pairs to list."""
+    n = 50_000
+    to_hub = spark.range(n).selectExpr("concat('n', id) AS src", "'p' AS predicate", "'hub' AS dst", "'iri' AS dst_kind")
+    literals = spark.range(n).selectExpr("'hub' AS src", "'p' AS predicate", "concat('\"', id, '\"') AS dst", "'literal' AS dst_kind")
+    counts = TR.reachable_counts(to_hub.unionByName(literals)).groupBy("n_reachable", "n_reachable_iri").count()
+    assert {tuple(r) for r in counts.collect()} == {(n + 1, 1, n), (n, 0, 1)}
+
+
 def test_reach_distance(spark):
     got = {r.node: r.distance for r in TR.reach_distance(edges_df(spark), "r").collect()}
     assert got == {"a": 1, "b": 2, "r": 3, "c": 3, '"lit"': 4}
