@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripleaudit.functions import terms as T
 from tripleaudit.operators import discovery as D
@@ -139,3 +142,21 @@ def test_identifying_properties(spark, seed):
     found = D.identifying_properties(edges_df(spark, rows * 2))
     assert {(r["class"], tuple(r.properties), r.n_members, r.n_covered) for r in found.collect()} == expected
     assert any(len(props) > 1 for _, props, *_ in expected)
+
+
+def test_one_late_pair_rules_a_key_out(spark):
+    """Members beyond the first look count: only two of 3,000 share their ``code``."""
+    n = spark.range(3000).select(F.concat(F.lit("n"), "id").alias("src"), "id")
+    values = {T.RDF_TYPE: F.lit("A"), "code": F.greatest("id", F.lit(1)).cast("string"), "name": F.col("id").cast("string")}
+    edges = [n.select("src", F.lit(p).alias("predicate"), v.alias("dst"), F.lit("iri").alias("dst_kind")) for p, v in values.items()]
+    found = D.identifying_properties(reduce(DataFrame.unionByName, edges)).collect()
+    assert [(r["class"], r.properties, r.n_members, r.n_covered) for r in found] == [("A", ["name"], 3000, 3000)]
+
+
+def test_a_first_look_rules_most_sets_out(spark, monkeypatch):
+    """All members are compared only on the sets that a few of them leave open."""
+    rows = [(f"n{i}", p, v) for i in range(2000) for p, v in ((T.RDF_TYPE, "A"), ("key", f"v{i}"), ("x", f"v{i % 2}"), ("y", f"v{i % 3}"))]
+    looked, compare = [], D._most_alike
+    monkeypatch.setattr(D, "_most_alike", lambda members, sets: looked.append((members.count(), sets.count())) or compare(members, sets))
+    D.identifying_properties(edges_df(spark, rows))
+    assert sum(sets for members, sets in looked if members == 2000) == 1
