@@ -30,6 +30,7 @@ LINES = [
     (16, '<http://a.example/s> <http://a.example/p> "x" . # a comment\u2028with a line separator'),
     (17, '<http://a.example/s> <http://a.example/p> "x" .\u2028'),
     (18, '<http://a.example/s> <http://a.example/p> "x\u2028\x85y" .'),
+    (19, "_:b1<http://a.example/\\u0070><http://a.example/\\u003E>."),
 ]
 
 
@@ -58,6 +59,7 @@ def test_term_keys(spark):
     assert rows[11].object == '"é\U0001F600\U0001F600"'
     assert rows[13].object == f'"12"^^<{XSD}long>'
     assert rows[15].object == "_:x1" and rows[15].object_kind == "bnode"
+    assert (rows[19].subject, rows[19].predicate, rows[19].object) == ("_:b1", "http://a.example/p", "http://a.example/>")
     assert rows[16].object == '"x"' and rows[18].object == '"x\u2028\x85y"'
 
 
