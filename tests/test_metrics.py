@@ -154,3 +154,14 @@ def test_gaps_together(spark):
         None: ("p", "r", 3, 3, 3, 3, 1.0),
     }
     assert C.gaps_together(edges_df(spark, rows), "p").isEmpty()
+
+
+def test_edges_and_links_are_not_sorted(spark):
+    """Distinct edges, vertices and links are found by hashing; sorting takes every task's whole input."""
+    rows = [("a", "p", '"x"', "literal"), ("a", "p", '"x"', "literal"), ("a", "q", "_:b", "bnode"), ("_:b", "q", "a", "iri")]
+    triples = spark.createDataFrame(rows, "subject string, predicate string, object string, object_kind string")
+    edges = G.graph_edges(triples)
+    assert {tuple(r) for r in edges.collect()} == set(rows) and edges.count() == 3
+    for found in (edges, G.graph_vertices(edges), G.resource_vertices(edges), X.links(edges)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
