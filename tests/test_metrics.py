@@ -165,3 +165,11 @@ def test_edges_and_links_are_not_sorted(spark):
     for found in (edges, G.graph_vertices(edges), G.resource_vertices(edges), X.links(edges)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_nodes_that_share_a_number_are_numbered_anew(spark, monkeypatch):
+    """The first hash gives only two numbers here."""
+    monkeypatch.setattr(X, "_number", lambda node, attempt: F.xxhash64(F.lit(attempt), node) if attempt else F.length(node).cast("bigint"))
+    listed = X.expand_levels(edges_df(spark), 3).groupBy("source", "level").agg(F.count_if(F.col("kind") == "iri"), F.count("*"))
+    got = X.interlinking(edges_df(spark), 3).select("source", "level", "n_iri", "n_total")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, listed.collect()))
