@@ -104,3 +104,16 @@ def test_terms_with_barred_characters_read_back(spark, scratch):
     NT.write_ntriples(spark.createDataFrame(rows, "subject string, predicate string, object string, object_kind string"), path)
     back = NT.read_ntriples(spark, path, on_error="fail").collect()
     assert sorted((r.subject, r.predicate, r.object) for r in back) == sorted(r[:3] for r in rows)
+
+
+def test_lines_of_one_predicate_are_told_without_parsing(spark):
+    """No statement is lost, however its IRIs are escaped, and most other lines are left out."""
+    more = [
+        (101, '<http://a.example/s> <http://a.example/\\u0070> "x" .'), (102, '_:b <http://a.example/\\U00000070> "x" .'),
+        (103, '<http://a.example/s> <http://a.example/q> "\\u0070" .'), (104, '<http://a.example/s> <http://a.example/pp> "x" .'),
+    ]
+    lines = spark.createDataFrame(LINES + more, "line_id long, value string")
+    of_p = lambda rows: {r.line_id for r in NT.scan_lines(rows).filter("predicate = 'http://a.example/p'").collect()}
+    told = lines.filter(NT.may_state("http://a.example/p"))
+    assert {101, 102} <= of_p(lines) == of_p(told)
+    assert not {103, 104} & {r.line_id for r in told.collect()}
