@@ -55,6 +55,19 @@ def test_hub_counts_are_exact_from_a_small_sample(spark):
     assert found == {"hub": 2_000}
 
 
+def test_hubs_are_found_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(node):
+        read.add(1)
+        return node
+
+    node = F.udf(counted, "string").asNondeterministic()(F.lit("hub"))
+    triples = spark.range(1_000).select(F.col("id").cast("string").alias("subject"), F.lit("p").alias("predicate"), node.alias("object"))
+    assert [tuple(r) for r in approx.approx_hubs(triples).collect()] == [("hub", 1_000)]
+    assert read.value == 1_000
+
+
 def test_results_do_not_depend_on_the_session_zone(spark):
     folder = data_dir("sf0.001")
     size = spark.createDataFrame([(2, 3)], "numVertices long, numEdges long")
