@@ -100,6 +100,13 @@ def test_entities_get_one_name(spark):
     assert conflicts == [(x, x, "a.example", 2), ("http://a.example/y", x, "a.example", 2)]
 
 
+def test_naming_entities_does_not_sort_the_edges(spark):
+    edges = spark.createDataFrame([("a", "p", "b", "iri")], "src string, predicate string, dst string, dst_kind string")
+    merged = M.with_entity_names(edges, spark.createDataFrame([("b", "c")], "node string, entity string"))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 2
+    assert [tuple(r) for r in merged.collect()] == [("a", "p", "c", "iri")]
+
+
 @pytest.fixture()
 def written(spark):
     """What a run wrote: the newest folder of a kind."""

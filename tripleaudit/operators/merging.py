@@ -87,9 +87,12 @@ def entity_names(edges: DataFrame) -> DataFrame:
 
 
 def with_entity_names(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct edges with each node under its entity's name, without the links that joined them."""
+    """The distinct edges with each node under its entity's name, without the links that joined them.
+
+    The names are hashed, so that the edges, of which many can share a node, pass by without being sorted.
+    """
     joining = (F.col("predicate") == SAME_AS) & (F.col("dst_kind") != T.KIND_LITERAL)
-    named = lambda end: names.select(F.col("node").alias(end), F.col("entity").alias(f"{end}_name"))
+    named = lambda end: names.select(F.col("node").alias(end), F.col("entity").alias(f"{end}_name")).hint("shuffle_hash")
     renamed = edges.filter(~joining).join(named("src"), "src", "left").join(named("dst"), "dst", "left")
     dst = F.coalesce("dst_name", "dst")
     return renamed.select(
