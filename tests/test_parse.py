@@ -39,6 +39,13 @@ def parsed(spark):
     return {r.line_id: r for r in NT.parse_lines(lines).collect()}
 
 
+def test_no_control_character_stands_in_an_iri(spark):
+    barred = [*map(chr, range(0x21)), *'<>"{}|^`\\']
+    lines = [(i, f"<http://a.example/{c}x> <http://a.example/p> <http://a.example/o> .") for i, c in enumerate([*barred, "\x7f", "\u00e9", "~"])]
+    found = NT.parse_lines(spark.createDataFrame(lines, "line_id long, value string")).filter("status = 'valid'")
+    assert {r.line_id for r in found.collect()} == {len(barred), len(barred) + 1, len(barred) + 2}
+
+
 def test_states(spark):
     rows = parsed(spark)
     skipped = {i for i, r in rows.items() if r.status == "skipped"}
