@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, odd_dir
 from tripleaudit.functions import xsd
-from tripleaudit.operators import approx, sinks
+from tripleaudit.operators import approx, expansion, sinks
 from tripleaudit.plans import landed, requests, streams
 
 
@@ -95,6 +95,19 @@ def test_every_accepted_request_writes_its_results_and_run_record(spark, scratch
     assert len(loads) == len(asked) and all(ms > 0 for ms in loads)
 
 
+def test_requests_share_the_scores_of_one_graph(spark, scratch, monkeypatch):
+    grouped, group = [], expansion.link_groups
+    monkeypatch.setattr(expansion, "link_groups", lambda edges: grouped.append(1) or group(edges))
+    kinds = "request_id long, job_name string, env string, depth int, properties string, bad double, normal double, subject_set string, requested_at timestamp"
+    asked = [(depth, "InterlinkingAssessment", "dev", depth, None, 0.3, 0.6, name, None) for depth, name in ((1, None), (2, "few"), (4, None))]
+    # A chain a, b, c, d with a text at its end.
+    chain = [("<http://x/a> <http://x/p> <http://x/b> .",), ("<http://x/b> <http://x/p> <http://x/c> .",), ("<http://x/c> <http://x/p> \"d\" .",)]
+    sets = spark.createDataFrame([("few", "<http://x/a>"), ("few", "http://x/c")], "set_name string, node string")
+    done = requests.launch_requests(spark, spark.createDataFrame(asked, kinds), sets, spark.createDataFrame(chain, "value string"), scratch)
+    assert rows(done) == [(1, True, 3, 1, 0, 2), (2, True, 3, 1, 0, 2), (4, True, 6, 3, 0, 3)]
+    assert len(grouped) == 1
+
+
 def test_quarantined_lines_and_rejected_quads_are_kept(spark):
     folder = odd_dir()
     assert landed.nt_quarantine(spark, folder).inputFiles()
