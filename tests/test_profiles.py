@@ -58,6 +58,12 @@ def test_use_of_nodes_predicates_and_classes(spark):
     assert rows(G.class_instance_counts(edges)) == [("C", 1)]
 
 
+def test_predicates_are_profiled_without_copying_edges_for_each_count(spark, capsys):
+    edges = edges_df(spark, [("a", "p", "b"), ("a", "p", "c"), ("b", "q", '"1"')])
+    G.predicate_usage(edges).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_blank_nodes_of_different_files(spark):
     lines = [("_:b", "p", "_:b", "bnode", "f1"), ("_:b", "p", "x", "iri", "f2"), ("_:b", "p", '"_:b"', "literal", "f1")]
     triples = spark.createDataFrame(lines, "subject string, predicate string, object string, object_kind string, file_name string")
